@@ -84,5 +84,8 @@ def hour_bucket(line: Column) -> Column:
 
     The hour only spreads rows of one load; hashing instead of drawing at
     random means a retried task or a reload gives every row the same hour.
+    The hash is the first 32 bits of the line's MD5, a rule any SQL engine
+    can reproduce.
     """
-    return F.lpad(F.pmod(F.xxhash64(line), F.lit(24)).cast("string"), 2, "0")
+    head = F.conv(F.substring(F.md5(line), 1, 8), 16, 10).cast("bigint")
+    return F.lpad(F.pmod(head, F.lit(24)).cast("string"), 2, "0")
