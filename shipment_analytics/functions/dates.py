@@ -99,3 +99,14 @@ def date_bounds(gte: str | dt.datetime, lte: str | dt.datetime) -> tuple[dt.date
     lo, hi = as_utc(gte), as_utc(lte)
     first = lo.date() if lo.time() == dt.time(0) else lo.date() + dt.timedelta(days=1)
     return first, hi.date()
+
+
+def utc_date(spark: SparkSession, instant: Column) -> Column:
+    """The UTC calendar date of a timestamp instant, whatever the session zone."""
+    session_zone = spark.conf.get("spark.sql.session.timeZone")
+    return F.convert_timezone(F.lit(session_zone), F.lit("UTC"), instant.cast("timestamp_ntz")).cast("date")
+
+
+def month_index(date: Column) -> Column:
+    """Months since year 0: consecutive calendar months differ by one."""
+    return F.year(date) * 12 + F.month(date) - 1
