@@ -200,3 +200,35 @@ SELECT noReporterDEA, count(*) AS shipments FROM shipments
 WHERE reporterAddlCoInfo = 'DBA NORTHFIELD & KESTREL DRUG CO' AND length(reporterAddlCoInfo) <= 256
 GROUP BY ALL
 """
+
+
+def buyer_reporter_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers grouped into networks linked through shared distributors."""
+    from ..operators.graph import buyer_components
+
+    return buyer_components(shipments(spark, data_dir))
+
+
+# Components by reachability between distributors that share a buyer.
+BUYER_REPORTER_COMPONENTS_SQL = """
+WITH RECURSIVE edges AS (
+  SELECT DISTINCT buyerDEA AS b, noReporterDEA AS r FROM shipments
+  WHERE buyerDEA IS NOT NULL AND noReporterDEA IS NOT NULL
+), rr AS (
+  SELECT DISTINCT e1.r AS a, e2.r AS c FROM edges e1 JOIN edges e2 ON e1.b = e2.b
+), reach(a, c) AS (
+  SELECT a, c FROM rr
+  UNION
+  SELECT reach.a, rr.c FROM reach JOIN rr ON reach.c = rr.a
+), label AS (
+  SELECT a AS r, min(c) AS component FROM reach GROUP BY a
+), buyer AS (
+  SELECT b.b AS buyerDEA, min(l.component) AS component
+  FROM (SELECT DISTINCT buyerDEA AS b FROM shipments WHERE buyerDEA IS NOT NULL) b
+  LEFT JOIN edges e ON e.b = b.b LEFT JOIN label l ON l.r = e.r
+  GROUP BY b.b
+)
+SELECT buyerDEA, component,
+       CASE WHEN component IS NULL THEN 1 ELSE count(*) OVER (PARTITION BY component) END AS size
+FROM buyer
+"""

@@ -10,16 +10,23 @@ through a single writer. It also merges tiny keys into shared tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import session_conf
 from ..schema import INGEST_PART_COLUMNS, RECORD_COLUMNS, RECORD_SCHEMA
 
 COMPRESSION = "zlib"
 
+# Partitioned writes keep every rebalanced partition instead of letting
+# adaptive execution merge small ones: a partition folder is written by one
+# task either way, and with many small folders (one per drug and day) the
+# cost is the number of files, so spreading folders over all tasks matters
+# more than the bytes per task. Skewed keys are still split.
+KEEP_WRITE_PARALLELISM = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def write_partitioned(
     df: DataFrame,
@@ -46,29 +53,10 @@ def write_partitioned(
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
         writer = writer.mode(mode)
-    with session_conf(df.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    with session_conf(df.sparkSession, KEEP_WRITE_PARALLELISM):
         writer.save(path)
 
 
-@contextmanager
-def session_conf(spark: SparkSession, key: str, value: str):
-    """Set a session option for the duration of one action.
-
-    Partitioned writes keep every rebalanced partition instead of letting
-    adaptive execution merge small ones: a partition folder is written by
-    one task either way, and with many small folders (one per drug and day)
-    the cost is the number of files, so spreading folders over all tasks
-    matters more than the bytes per task. Skewed keys are still split.
-    """
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "orc") -> DataFrame:
