@@ -71,7 +71,10 @@ def mart_city_by_date(rows: DataFrame) -> DataFrame:
     return count_mart(rows, CITY_BY_DATE_KEYS)
 
 
-def all_marts(rows: DataFrame, marts: dict[str, list[str]]) -> DataFrame:
+MART_KEY_COLUMNS = [c for c in MART_UNION_COLUMNS if c not in ("mart", "count")]
+
+
+def all_marts(rows: DataFrame, marts: dict[str, list[str]], by: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Several marts in one aggregation, tagged by a ``mart`` column.
 
     Grouping sets expand each row once per mart before the partial
@@ -81,9 +84,9 @@ def all_marts(rows: DataFrame, marts: dict[str, list[str]]) -> DataFrame:
     """
     columns = [c for c in MART_UNION_COLUMNS if c not in ("mart", "count")]
     used = [c for c in columns if any(c in keys for keys in marts.values())]
-    sets = [[F.col(c) for c in keys] for keys in marts.values()]
-    grouped = rows.groupingSets(sets, *[F.col(c) for c in used]).agg(
-        transactions(), F.grouping_id(*[F.col(c) for c in used]).alias("_gid")
+    sets = [[F.col(c) for c in [*by, *keys]] for keys in marts.values()]
+    grouped = rows.groupingSets(sets, *[F.col(c) for c in [*by, *used]]).agg(
+        transactions(), F.grouping_id(*[F.col(c) for c in [*by, *used]]).alias("_gid")
     )
     name_of: Column | None = None
     for name, keys in marts.items():
@@ -91,7 +94,7 @@ def all_marts(rows: DataFrame, marts: dict[str, list[str]]) -> DataFrame:
         name_of = (F.when(F.col("_gid") == gid, F.lit(name)) if name_of is None
                    else name_of.when(F.col("_gid") == gid, F.lit(name)))
     out = grouped.withColumn("mart", name_of)
-    return out.select(*[F.col(c) if c in out.columns else F.lit(None).cast("string").alias(c) for c in MART_UNION_COLUMNS])
+    return out.select(*by, *[F.col(c) if c in out.columns else F.lit(None).cast("string").alias(c) for c in MART_UNION_COLUMNS])
 
 
 def tag_mart(mart: DataFrame, name: str) -> DataFrame:

@@ -130,11 +130,4 @@ def _reset_row_index_sql() -> str:
 
 
 RESET_ROW_INDEX_SQL = _reset_row_index_sql()
-# A JSON object of the 45 record columns per row; compared as text, so the
-# tests parse both sides (see the export test) rather than using this SQL.
-EXPORT_DOCUMENTS_JSON_SQL = (
-    "SELECT CAST(to_json(struct_pack("
-    + ", ".join(f'"{c}" := "{c}"' for c in DOCUMENT_COLUMNS)
-    + ")) AS VARCHAR) AS document FROM shipments"
-)
 COMPACT_WAREHOUSE_SQL = "SELECT * REPLACE (nullif(drugName, '') AS drugName, nullif(transactionYear, '') AS transactionYear, nullif(transactionMonth, '') AS transactionMonth, nullif(transactionDay, '') AS transactionDay) FROM shipments"
