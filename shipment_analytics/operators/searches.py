@@ -102,7 +102,7 @@ def search_histograms(rows: DataFrame, searches: DataFrame) -> DataFrame:
         )
     )
     limits = wanted.select("search_id", "min_doc_count")
-    kept = counted.join(F.broadcast(limits), "search_id").where(F.col("doc_count") >= F.col("min_doc_count"))
+    kept = counted.join(limits, "search_id").where(F.col("doc_count") >= F.col("min_doc_count"))
     filled = calendar.join(counted, ["search_id", "key", "key_as_string"], "left").select(
         "search_id", "key_as_string", "key", F.coalesce("doc_count", F.lit(0)).cast("bigint").alias("doc_count")
     )

@@ -39,3 +39,23 @@ def conform_documents(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 def documents(rows: DataFrame, columns=DOCUMENT_COLUMNS, keep: tuple[str, ...] = ()) -> DataFrame:
     """One compact JSON document per row, columns in record order."""
     return rows.select(*keep, encode_json(columns).alias("document"))
+
+
+def conform_mart(mart: DataFrame) -> DataFrame:
+    """A mart typed for serving: string keys, a real date, a long count.
+
+    Day and city marts carry their ``MMddyyyy`` date as a date; a mart
+    keyed by year and month only gets the first day of that month, so
+    every serving mart has a time field. Groups whose date cannot be read
+    get a NULL date.
+    """
+    if "transactionDate" in mart.columns:
+        date = strict_date(F.col("transactionDate"))
+    elif {"transactionYear", "transactionMonth"} <= set(mart.columns):
+        date = strict_date(F.concat(F.col("transactionMonth"), F.lit("01"), F.col("transactionYear")))
+    else:
+        date = None
+    columns = [F.col(c).cast("string") for c in mart.columns if c not in ("count", "transactionDate")]
+    if date is not None:
+        columns.append(date.alias("transactionDate"))
+    return mart.select(*columns, F.col("count").cast("bigint").alias("count"))

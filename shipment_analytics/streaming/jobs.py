@@ -12,17 +12,29 @@ from ..operators.parse import parse_documents, parse_shipments
 from ..schema import DOCUMENT_COLUMNS, INGEST_PART_COLUMNS, INGESTION_HOUR_KEYS
 from ..sinks import search_index
 from ..sinks import warehouse as W
+from ..session import session_conf
 from ..sinks.files import write_json_lines
 
 
-def run_until_caught_up(stream_writer, checkpoint: str) -> None:
+# State of stateful streams lives in RocksDB on local disk, checkpointed to
+# the stream's checkpoint folder: large state (one entry per distinct line)
+# does not sit in executor memory, and is restored after a lost executor.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def run_until_caught_up(stream_writer, checkpoint: str, stateful: bool = False) -> None:
     """Start a stream that processes all landed input, then stops.
 
     Failures surface here: ``awaitTermination`` re-raises the error that
     stopped the query. The checkpoint records finished batches, so the
     next start resumes after the last committed one.
     """
-    query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    spark = SparkSession.getActiveSession()
+    with session_conf(spark, STATE_STORE if stateful else {}):
+        query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
@@ -83,7 +95,7 @@ def stream_day_counts(lines: DataFrame, mart_path: str, checkpoint: str) -> None
     def store(batch: DataFrame, batch_id: int) -> None:
         write_json_lines(batch, mart_path, mode="overwrite")
 
-    run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(store), checkpoint)
+    run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(store), checkpoint, stateful=True)
 
 
 # Dedup of raw lines -----------------------------------------------------------
@@ -103,7 +115,7 @@ def dedup_lines(lines: DataFrame, log_path: str, checkpoint: str) -> None:
     def store(batch: DataFrame, batch_id: int) -> None:
         _replace_partition(batch.withColumn("batch_id", F.lit(batch_id)), log_path, ["batch_id"])
 
-    run_until_caught_up(firsts.writeStream.outputMode("update").foreachBatch(store), checkpoint)
+    run_until_caught_up(firsts.writeStream.outputMode("update").foreachBatch(store), checkpoint, stateful=True)
 
 
 def first_arrivals(spark: SparkSession, log_path: str) -> DataFrame:
@@ -170,7 +182,7 @@ def delivery_status_windows(outcomes: DataFrame, log_path: str, checkpoint: str,
     def store(batch: DataFrame, batch_id: int) -> None:
         _replace_partition(batch.withColumn("batch_id", F.lit(batch_id)), log_path, ["batch_id"])
 
-    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(store), checkpoint)
+    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(store), checkpoint, stateful=True)
 
 
 def window_counts(spark: SparkSession, log_path: str) -> DataFrame:

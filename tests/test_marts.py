@@ -45,3 +45,15 @@ def test_one_scan_for_all_marts(spark, odd, scratch):
     plan = ops.all_marts(rows, ops.WAREHOUSE_MARTS)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1
     assert "Expand" in plan
+
+
+def test_conformed_marts_have_dates_and_long_counts(spark, odd):
+    from shipment_analytics.operators.serving import conform_mart
+
+    rows = spark.read.parquet(f"{odd}/shipments.parquet")
+    month = conform_mart(ops.mart_month(rows))
+    assert dict(month.dtypes)["transactionDate"] == "date" and dict(month.dtypes)["count"] == "bigint"
+    firsts = {r.transactionDate.day for r in month.where("transactionDate is not null").collect()}
+    assert firsts == {1}
+    city = conform_mart(ops.mart_city(rows))
+    assert "transactionDate" not in city.columns
