@@ -33,12 +33,14 @@ def date_histogram(
     by: tuple[str, ...] = (),
     weight: str | None = None,
     value_name: str = "doc_count",
+    ordered: bool = True,
 ) -> DataFrame:
     """Rows (or summed ``weight``) per calendar bucket, oldest first.
 
     Rows whose date text is not a valid ``MMddyyyy`` date are left out.
     Buckets with fewer than ``min_doc_count`` rows are omitted; empty
     buckets never appear here (see the saved-search runner for that).
+    ``ordered=False`` skips the final sort when the result feeds a union.
     """
     measure = F.count(F.lit(1)) if weight is None else F.sum(weight)
     per_date = (
@@ -53,7 +55,8 @@ def date_histogram(
         .agg(F.sum("_n").cast("bigint").alias(value_name))
         .where(F.col(value_name) >= F.lit(min_doc_count))
     )
-    return buckets.select(*by, "key_as_string", "key", value_name).orderBy(*by, "key")
+    out = buckets.select(*by, "key_as_string", "key", value_name)
+    return out.orderBy(*by, "key") if ordered else out
 
 
 def hit_count(rows: DataFrame) -> DataFrame:

@@ -101,14 +101,15 @@ def search_histograms(rows: DataFrame, searches: DataFrame) -> DataFrame:
             bucket_label(F.col("_start")).alias("key_as_string"),
         )
     )
+    # One pass: the calendar's zero rows and the counts are summed together,
+    # then each search keeps the buckets its min_doc_count allows.
     limits = wanted.select("search_id", "min_doc_count")
-    kept = counted.join(limits, "search_id").where(F.col("doc_count") >= F.col("min_doc_count"))
-    filled = calendar.join(counted, ["search_id", "key", "key_as_string"], "left").select(
-        "search_id", "key_as_string", "key", F.coalesce("doc_count", F.lit(0)).cast("bigint").alias("doc_count")
-    )
     return (
-        kept.select("search_id", "key_as_string", "key", "doc_count")
-        .unionByName(filled)
-        .dropDuplicates(["search_id", "key"])
+        counted.unionByName(calendar.withColumn("doc_count", F.lit(0).cast("bigint")))
+        .groupBy("search_id", "key", "key_as_string")
+        .agg(F.sum("doc_count").cast("bigint").alias("doc_count"))
+        .join(limits, "search_id")
+        .where(F.col("doc_count") >= F.col("min_doc_count"))
+        .select("search_id", "key_as_string", "key", "doc_count")
         .orderBy("search_id", "key")
     )

@@ -32,11 +32,12 @@ def mart_histogram(
     gte: str | dt.datetime = PANEL_FROM,
     lte: str | dt.datetime = PANEL_TO,
     time_zone: str = PARIS,
+    ordered: bool = True,
 ) -> DataFrame:
     """Sum of day-mart counts per drug and calendar bucket."""
     inside = day_mart.where(F.col("drugName").isin(list(drugs)) & filters.time_range("transactionDate", gte, lte))
     return histograms.date_histogram(
-        inside, "transactionDate", unit, time_zone, by=("drugName",), weight="count", value_name="value"
+        inside, "transactionDate", unit, time_zone, by=("drugName",), weight="count", value_name="value", ordered=ordered
     )
 
 
@@ -64,10 +65,10 @@ def panel_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard(day_mart: DataFrame, city_mart: DataFrame) -> DataFrame:
     """All six panels in one table: ``(panel, drugName, label, key, value)``."""
-    daily = mart_histogram(day_mart, "day").select(
+    daily = mart_histogram(day_mart, "day", ordered=False).select(
         F.lit("daily").alias("panel"), "drugName", F.col("key_as_string").alias("label"), "key", "value"
     )
-    monthly = mart_histogram(day_mart, "month").select(
+    monthly = mart_histogram(day_mart, "month", ordered=False).select(
         F.lit("monthly").alias("panel"), "drugName", F.col("key_as_string").alias("label"), "key", "value"
     )
     cities = top_cities(city_mart).select(
