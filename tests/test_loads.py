@@ -24,6 +24,7 @@ def _fields(**over):
 
 @pytest.fixture()
 def edge_lines(spark):
+    # Lines made up for the test, several of them deliberately malformed.
     good = _fields(p0="RA0000001", p8="+5", p16="BROOKLYN", p18="007", p22="00406036301", p23="HYDROCODONE",
                    p24="1e3", p29="NULL", p30="01052007", p32="1.5d", p33="42")
     rows = [

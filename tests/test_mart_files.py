@@ -24,11 +24,13 @@ SCHEMA = "run_id long, mart string, written_at timestamp, value string"
 
 
 def _line(run, day, count, drug="X", date="01022007"):
+    """A mart line made up for the test."""
     obj = {"drugName": drug, "transactionDate": date, "count": count}
     return (run, "day", dt.datetime(2020, 5, day), json.dumps(obj))
 
 
 def test_reasons_in_order(spark):
+    # Mart lines made up for the test, most of them deliberately broken.
     rows = spark.createDataFrame(
         [
             (1, "day", dt.datetime(2020, 5, 1), '{"drugName":"X","count":3'),

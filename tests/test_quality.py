@@ -37,6 +37,7 @@ def _t(hour):
 
 
 def test_replay_needs_identical_content(spark):
+    # Landed chunks made up for the test.
     rows = [
         (1, "a", 0, _t(1), "x"), (2, "a", 1, _t(1), "y"),
         (3, "b", 0, _t(2), "x"), (4, "b", 1, _t(2), "y"),  # same as a
@@ -48,6 +49,7 @@ def test_replay_needs_identical_content(spark):
 
 
 def test_late_lines_use_strictly_earlier_chunks(spark):
+    # Lines made up for the test: only the date field is filled in.
     rows = [
         (1, "a", 0, _t(1), "\t" * 30 + "01052007"),
         (2, "b", 0, _t(1), "\t" * 30 + "01012007"),  # same landing time as a: not late
@@ -59,6 +61,7 @@ def test_late_lines_use_strictly_earlier_chunks(spark):
 
 
 def test_last_status_can_be_no_response(spark):
+    # Lines and send outcomes made up for the test.
     lines = spark.createDataFrame([(1, "c", 0, _t(1), "v1"), (2, "c", 1, _t(1), "v2"), (3, "c", 2, _t(1), "v3")], LINES)
     outcomes = spark.createDataFrame(
         [
