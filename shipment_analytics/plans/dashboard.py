@@ -118,3 +118,15 @@ SELECT 'daily' AS panel, drugName, key_as_string AS label, key, value FROM daily
 UNION ALL SELECT 'monthly', drugName, key_as_string, key, value FROM monthly
 UNION ALL SELECT 'top_cities', drugName, key, CAST(NULL AS BIGINT), value FROM cities
 """
+
+
+def terms_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed city-mart counts per drug and buyer city, every city kept."""
+    sums = histograms.terms_sum(marts.mart_city(shipments(spark, data_dir)), "buyerCity", by=("drugName",))
+    return sums.select("drugName", F.col("buyerCity").alias("key"), "value")
+
+
+TERMS_SUM_SQL = """
+SELECT drugName, buyerCity AS key, count(drugName) AS value FROM shipments
+WHERE buyerCity IS NOT NULL GROUP BY drugName, buyerCity
+"""

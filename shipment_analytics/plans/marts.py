@@ -125,3 +125,47 @@ def _mart_union_sql(layout: dict[str, list[str]]) -> str:
 
 BUILD_MARTS_SQL = _mart_union_sql(marts.WAREHOUSE_MARTS)
 EXPORT_MARTS_CSV_SQL = _mart_union_sql(marts.ANALYST_MARTS)
+
+
+def conform_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day, month and city marts typed for serving, in one table.
+
+    Keys stay strings, the count is a long, and the day and month marts get
+    a real date (the first of the month for the month mart).
+    """
+    from ..operators.serving import conform_mart
+
+    rows = shipments(spark, data_dir)
+    day = conform_mart(marts.mart_day(rows))
+    month = conform_mart(marts.mart_month(rows))
+    city = conform_mart(marts.mart_city(rows))
+    columns = ["drugName", "transactionYear", "transactionMonth", "transactionDay", "buyerCity"]
+
+    def shaped(df: DataFrame, name: str) -> DataFrame:
+        return df.select(
+            F.lit(name).alias("mart"),
+            *[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in columns],
+            F.col("transactionDate") if "transactionDate" in df.columns else F.lit(None).cast("date").alias("transactionDate"),
+            "count",
+        )
+
+    return shaped(day, "day").unionByName(shaped(month, "month")).unionByName(shaped(city, "city"))
+
+
+CONFORM_MARTS_SQL = """
+WITH valid AS (
+  SELECT *, CASE WHEN regexp_full_match(transactionDate, '[0-9]{8}') THEN CAST(try_strptime(transactionDate, '%m%d%Y') AS DATE) END AS d
+  FROM shipments
+)
+SELECT 'day' AS mart, drugName, transactionYear, transactionMonth, transactionDay, CAST(NULL AS VARCHAR) AS buyerCity,
+       d AS transactionDate, count(drugName) AS count
+FROM valid GROUP BY drugName, transactionYear, transactionMonth, transactionDay, transactionDate, d
+UNION ALL
+SELECT 'month', drugName, transactionYear, transactionMonth, NULL, NULL,
+       CASE WHEN regexp_full_match(transactionMonth || '01' || transactionYear, '[0-9]{8}')
+            THEN CAST(try_strptime(transactionMonth || '01' || transactionYear, '%m%d%Y') AS DATE) END,
+       count(drugName)
+FROM shipments GROUP BY drugName, transactionYear, transactionMonth
+UNION ALL
+SELECT 'city', drugName, NULL, NULL, NULL, buyerCity, NULL, count(drugName) FROM shipments GROUP BY drugName, buyerCity
+"""

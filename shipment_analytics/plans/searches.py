@@ -148,3 +148,20 @@ SELECT search_id, strftime(b, '%m%d%Y') AS key_as_string,
        epoch_ms(timezone(time_zone, CAST(b AS TIMESTAMP))) AS key, n AS doc_count
 FROM buckets
 """
+
+
+def hit_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of HYDROCODONE shipments in 2007, without returning them."""
+    from ..operators import filters as flt
+
+    rows = shipments(spark, data_dir).where(
+        flt.all_of(flt.keyword("drugName", HYDROCODONE), flt.time_range("transactionDate", "2006-12-31T23:00:00Z", "2007-12-31T23:00:00Z"))
+    )
+    return histograms.hit_count(rows)
+
+
+HIT_COUNT_SQL = """
+SELECT count(*) AS hits FROM shipments
+WHERE drugName = 'HYDROCODONE' AND regexp_full_match(transactionDate, '[0-9]{8}')
+  AND CAST(try_strptime(transactionDate, '%m%d%Y') AS DATE) BETWEEN DATE '2007-01-01' AND DATE '2007-12-31'
+"""

@@ -78,6 +78,7 @@ def test_parse_has_no_python(spark, edge_lines):
 
 CASES = [
     (loads.parse_shipments, loads.PARSE_SHIPMENTS_SQL),
+    (loads.parse_documents, loads.PARSE_DOCUMENTS_SQL),
     (loads.load_warehouse_by_drug, loads.LOAD_WAREHOUSE_BY_DRUG_SQL),
     (loads.load_warehouse_by_ingestion_hour, loads.LOAD_WAREHOUSE_BY_INGESTION_HOUR_SQL),
     (loads.load_warehouse_by_ingestion_and_day, loads.LOAD_WAREHOUSE_BY_INGESTION_AND_DAY_SQL),

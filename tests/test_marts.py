@@ -14,6 +14,7 @@ CASES = [
     (marts.mart_city_by_date, marts.MART_CITY_BY_DATE_SQL),
     (marts.build_marts, marts.BUILD_MARTS_SQL),
     (marts.export_marts_csv, marts.EXPORT_MARTS_CSV_SQL),
+    (marts.conform_marts, marts.CONFORM_MARTS_SQL),
 ]
 
 

@@ -16,6 +16,8 @@ CASES = [
     (dashboard.panel_monthly, dashboard.PANEL_MONTHLY_SQL),
     (dashboard.panel_top_cities, dashboard.PANEL_TOP_CITIES_SQL),
     (dashboard.dashboard_data, dashboard.DASHBOARD_DATA_SQL),
+    (searches.hit_count, searches.HIT_COUNT_SQL),
+    (dashboard.terms_sum, dashboard.TERMS_SUM_SQL),
 ]
 
 
