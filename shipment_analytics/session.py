@@ -1,7 +1,7 @@
 """Session helpers: a tuned local session and the shared work folder.
 
 Jobs that must materialise intermediate tables (to cut lineage, or because
-their contract is "write, then read back") write under the folder the
+their result is what they wrote, read back) write under the folder the
 cluster names in ``spark.checkpoint.dir``. That folder is shared storage on
 a real cluster, so a lost executor never takes written state with it. Only
 a local session without that setting gets a fresh temporary folder.

@@ -155,9 +155,40 @@ def stream_lines_to_index(lines: DataFrame, transport, folder: str, checkpoint:
     run_until_caught_up(lines.writeStream.foreachBatch(deliver), checkpoint)
 
 
+def stream_text_to_index(lines: DataFrame, transport, folder: str, checkpoint: str, batch_size: int = 500) -> None:
+    """Send the lines of landed text files (plain or gzip) as JSON documents.
+
+    Like ``stream_lines_to_index`` for sources without line ids: a
+    document's id hashes its file, its text and its position in the
+    micro-batch, which a replay of the batch reads identically, so a resent
+    batch overwrites the same documents. Over-long lines go to
+    ``folder/quarantine`` and never become documents.
+    """
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        tagged = batch.withColumn("batch_id", F.lit(batch_id)).withColumn(
+            "doc_id",
+            F.sha2(F.concat_ws("#", "chunk", "value", F.monotonically_increasing_id().cast("string"), F.lit(str(batch_id))), 256),
+        )
+        long_lines = quality.too_long(F.col("value"))
+        _replace_partition(tagged.where(long_lines).select("doc_id", "chunk", "value", "batch_id"), f"{folder}/quarantine", ["batch_id"])
+        docs = parse_documents(tagged.where(~long_lines), keep=("doc_id", "chunk", "batch_id")).select(
+            "doc_id", "chunk", "batch_id", encode_json(DOCUMENT_COLUMNS).alias("document")
+        )
+        _replace_partition(docs, f"{folder}/documents", ["batch_id"])
+        written = spark.read.parquet(f"{folder}/documents").where(F.col("batch_id") == batch_id)
+        outcomes = search_index.send_documents(written.select("doc_id", "document"), transport, batch_size).withColumn(
+            "batch_id", F.lit(batch_id)
+        )
+        _replace_partition(outcomes, f"{folder}/outcomes", ["batch_id"])
+
+    run_until_caught_up(lines.writeStream.foreachBatch(deliver), checkpoint)
+
+
 def delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Outcomes of the streamed deliveries per response status."""
-    outcomes = spark.read.parquet(f"{folder}/outcomes").withColumn("line_id", F.col("doc_id").cast("bigint"))
+    outcomes = spark.read.parquet(f"{folder}/outcomes").withColumn("line_id", F.col("doc_id"))
     return delivery.delivery_report(outcomes.drop("doc_id", "batch_id"))
 
 
