@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ..operators.sizing import broadcast_if_small
 from ..session import session_conf
-from .warehouse import KEEP_WRITE_PARALLELISM
+from .warehouse import KEEP_WRITE_PARALLELISM, ORC_COMPRESSION_CHUNK_BYTES
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -87,7 +87,10 @@ def compact(
     spread = joined.repartition(*[F.col(k) for k in keys], salt.alias("_salt")).drop("_files")
     target = new_version_path(root)
     with session_conf(spark, KEEP_WRITE_PARALLELISM):
-        spread.write.partitionBy(*keys).format(fmt).option("compression", compression).save(target)
+        writer = spread.write.partitionBy(*keys).format(fmt).option("compression", compression)
+        if fmt == "orc":
+            writer = writer.option("orc.compress.size", ORC_COMPRESSION_CHUNK_BYTES)
+        writer.save(target)
     return target
 
 

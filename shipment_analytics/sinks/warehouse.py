@@ -20,6 +20,12 @@ from ..schema import INGEST_PART_COLUMNS, RECORD_COLUMNS, RECORD_SCHEMA
 
 COMPRESSION = "zlib"
 
+# ORC compresses each column stream in chunks of this size. zlib's window is
+# 32 KiB, so larger chunks barely improve the ratio, while every open file
+# allocates a chunk buffer per column stream (47 columns): partitioned
+# writes that open thousands of small files spend less time and memory.
+ORC_COMPRESSION_CHUNK_BYTES = 32 * 1024
+
 # Partitioned writes keep every rebalanced partition instead of letting
 # adaptive execution merge small ones: a partition folder is written by one
 # task either way, and with many small folders (one per drug and day) the
@@ -47,6 +53,8 @@ def write_partitioned(
     """
     out = df.hint("rebalance", *keys)
     writer = out.write.partitionBy(*keys).format(fmt).option("compression", compression)
+    if fmt == "orc":
+        writer = writer.option("orc.compress.size", ORC_COMPRESSION_CHUNK_BYTES)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if replace_partitions:
