@@ -55,6 +55,17 @@ def new_version_path(root: str) -> str:
     return f"{root.rstrip('/')}/version={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
+def numbered_version_path(root: str, number: int) -> str:
+    """A version named by a sequence number (for example a stream's batch id)."""
+    return f"{root.rstrip('/')}/version={number:020d}"
+
+
+def latest_number(spark: SparkSession, root: str) -> int | None:
+    """Sequence number of the newest complete numbered version, if any."""
+    numbers = [int(v.split("=", 1)[1]) for v in committed_versions(spark, root) if v.split("=", 1)[1].isdigit()]
+    return max(numbers) if numbers else None
+
+
 def compact(
     rows: DataFrame,
     root: str,

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from ..functions.documents import encode_json
 from ..operators import delivery, marts, quality
 from ..operators.parse import parse_documents, parse_shipments
-from ..schema import DOCUMENT_COLUMNS, INGEST_PART_COLUMNS, INGESTION_HOUR_KEYS
-from ..sinks import search_index
+from ..schema import DOCUMENT_COLUMNS, INGESTION_HOUR_KEYS
+from ..sinks import search_index, versions
 from ..sinks import warehouse as W
 from ..session import session_conf
 from ..sinks.files import write_json_lines
@@ -45,17 +45,25 @@ def _replace_partition(df: DataFrame, path: str, keys: list[str], fmt: str = "pa
 # Incremental load -----------------------------------------------------------
 
 def incremental_load(
-    lines: DataFrame, warehouse: str, partial_marts: str, marts_folder: str, checkpoint: str
+    lines: DataFrame, warehouse: str, partial_marts: str, marts_root: str, checkpoint: str
 ) -> None:
     """Load each landed chunk into the ingestion-hour warehouse and refresh marts.
 
-    Per micro-batch: the chunk's rows replace their ingestion-hour
-    partitions of the warehouse; the chunk's own mart counts replace its
-    ingestion-hour partition of a partial-mart table; then the day, month
-    and city marts are re-summed from the partial marts, which are far
-    smaller than the warehouse. A replayed batch rewrites the same
-    partitions, so nothing is counted twice, and late transaction dates are
-    loaded like any other.
+    Per micro-batch ``b``:
+
+    1. the chunk's rows replace their ingestion-hour partitions of the
+       warehouse;
+    2. the chunk's own mart counts replace partition ``batch_id=b`` of a
+       partial-mart table;
+    3. unless version ``b`` of the marts already exists, it is written as
+       version ``b - 1`` plus batch ``b``'s counts (JSON lines, one folder
+       per mart), and becomes visible once complete.
+
+    Each step is a replace keyed by the batch, so a batch replayed after a
+    crash redoes its writes without counting anything twice, and the work
+    per batch grows with the batch and the mart size, never with the
+    stream's history. Late transaction dates load like any other.
+    ``current_marts`` reads the newest version.
     """
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
@@ -64,18 +72,33 @@ def incremental_load(
         parsed = parsed.persist()
         try:
             W.write_partitioned(parsed, warehouse, INGESTION_HOUR_KEYS, replace_partitions=True)
-            counts = marts.all_marts(parsed.select(*INGEST_PART_COLUMNS, *_mart_inputs()), marts.WAREHOUSE_MARTS, by=INGEST_PART_COLUMNS)
-            _replace_partition(counts, partial_marts, INGEST_PART_COLUMNS)
+            counts = marts.all_marts(parsed.select(*_mart_inputs()), marts.WAREHOUSE_MARTS)
+            _replace_partition(counts.withColumn("batch_id", F.lit(batch_id)), partial_marts, ["batch_id"])
         finally:
             parsed.unpersist()
-        current = spark.read.parquet(partial_marts).groupBy("mart", *marts.MART_KEY_COLUMNS).agg(
-            F.sum("count").cast("bigint").alias("count")
+        done = versions.latest_number(spark, marts_root)
+        if done is not None and done >= batch_id:
+            return
+        fresh = spark.read.parquet(partial_marts).where(F.col("batch_id") == batch_id).drop("batch_id")
+        if done is not None:
+            fresh = fresh.unionByName(_read_marts(spark, versions.numbered_version_path(marts_root, done)))
+        current = fresh.groupBy("mart", *marts.MART_KEY_COLUMNS).agg(F.sum("count").cast("bigint").alias("count"))
+        write_json_lines(
+            current.select(*marts.MART_UNION_COLUMNS), versions.numbered_version_path(marts_root, batch_id), partition_by=["mart"]
         )
-        write_json_lines(current.select(*marts.MART_UNION_COLUMNS), marts_folder, mode="overwrite", partition_by=["mart"])
 
     run_until_caught_up(lines.writeStream.foreachBatch(load_batch), checkpoint)
 
 
+def _read_marts(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(marts.MART_UNION_SCHEMA).json(path).select(*marts.MART_UNION_COLUMNS)
+
+
+def current_marts(spark: SparkSession, marts_root: str) -> DataFrame:
+    """The newest complete version of the incrementally refreshed marts."""
+    return _read_marts(spark, versions.latest_version(spark, marts_root))
+
+
 def _mart_inputs() -> list[str]:
     return ["drugName", "transactionYear", "transactionMonth", "transactionDay", "transactionDate", "buyerCity"]
 
