@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import parsing as P
 from ..schema import DOCUMENT_COLUMNS, RECORD_COLUMNS, SOURCE_FIELDS
+from .sizing import spread_narrow_input
 
 DATE_POSITION = [name for name, _ in SOURCE_FIELDS].index("transactionDate")
 
@@ -31,12 +32,18 @@ def _typed(field, spark_type: str):
     raise ValueError(spark_type)
 
 
-def parse_shipments(lines: DataFrame, value_column: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+def parse_shipments(
+    lines: DataFrame, value_column: str = "value", keep: Sequence[str] = (), spread: bool = True
+) -> DataFrame:
     """Parse a column of raw lines into the 46 record columns.
 
     ``keep`` names input columns to carry through in front (for example
-    ``line_id`` or ``chunk``).
+    ``line_id`` or ``chunk``). With ``spread``, an input read as fewer
+    partitions than there are cores is spread over them first, so the
+    parse never runs on a single core.
     """
+    if spread:
+        lines = spread_narrow_input(lines)
     tokens = lines.select(*keep, F.col(value_column).alias("_line"), P.split_fields(F.col(value_column)).alias("_tokens"))
     fields = {}
     for position, (name, spark_type) in enumerate(SOURCE_FIELDS):
