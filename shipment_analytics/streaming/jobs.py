@@ -32,7 +32,7 @@ def run_until_caught_up(stream_writer, checkpoint: str, stateful: bool = False)
     stopped the query. The checkpoint records finished batches, so the
     next start resumes after the last committed one.
     """
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     with session_conf(spark, STATE_STORE if stateful else {}):
         query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
