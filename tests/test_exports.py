@@ -90,3 +90,11 @@ def test_compaction_keeps_rows_and_bounds_files(spark, odd, scratch):
 
 def test_parse_sql_is_shared_by_loads():
     assert "string_split" in _parse_sql("shipment_lines", [])
+
+
+def test_non_finite_measures_become_null(spark):
+    from shipment_analytics.functions.documents import encode_json
+
+    rows = spark.createDataFrame([(float("nan"), float("inf"), 2.5)], "quantity double, dos double, dosageUnit double")
+    doc = json.loads(rows.select(encode_json(["quantity", "dos", "dosageUnit"])).first()[0])
+    assert doc == {"quantity": None, "dos": None, "dosageUnit": 2.5}
