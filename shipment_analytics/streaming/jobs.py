@@ -217,17 +217,28 @@ def delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 # Delivery monitoring ------------------------------------------------------------
 
-def delivery_status_windows(outcomes: DataFrame, log_path: str, checkpoint: str, minutes: int = 10) -> None:
+def delivery_status_windows(
+    outcomes: DataFrame, log_path: str, checkpoint: str, minutes: int = 10, max_lateness: str | None = None
+) -> None:
     """Outcome counts per status in ten-minute windows of send time, as they stream in.
 
     A logged outcome may repeat; copies share their outcome id, so the
-    stream drops repeated ids (state: one id per outcome). Window counts
-    are kept in the state store and each batch appends the windows it
-    changed to a log partitioned by batch; ``window_counts`` keeps each
-    window's latest count. No watermark: a late outcome still counts.
+    stream drops repeated ids. Window counts are kept in the state store
+    and each batch appends the windows it changed to a log partitioned by
+    batch; ``window_counts`` keeps each window's latest count.
+
+    By default there is no watermark: a late outcome still counts, and the
+    state keeps every outcome id seen. ``max_lateness`` (for example
+    ``"2 days"``) bounds that state for deployments that accept it:
+    outcomes sent longer ago than that, relative to the newest one seen,
+    are then ignored, and older ids and windows leave the state.
     """
+    if max_lateness:
+        distinct = outcomes.withWatermark("sent_at", max_lateness).dropDuplicatesWithinWatermark(["outcome_id"])
+    else:
+        distinct = outcomes.dropDuplicates(["outcome_id"])
     counts = (
-        outcomes.dropDuplicates(["outcome_id"])
+        distinct
         .groupBy(F.window("sent_at", f"{minutes} minutes").alias("_w"), "status")
         .agg(F.count(F.lit(1)).alias("outcomes"))
         .select(F.col("_w.start").alias("window_start"), "status", "outcomes")
