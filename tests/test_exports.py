@@ -98,3 +98,14 @@ def test_non_finite_measures_become_null(spark):
     rows = spark.createDataFrame([(float("nan"), float("inf"), 2.5)], "quantity double, dos double, dosageUnit double")
     doc = json.loads(rows.select(encode_json(["quantity", "dos", "dosageUnit"])).first()[0])
     assert doc == {"quantity": None, "dos": None, "dosageUnit": 2.5}
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf0001, scratch, capsys):
+    from shipment_analytics.__main__ import available_jobs, main
+
+    jobs = available_jobs()
+    assert {"monthly_2007", "build_marts", "parse_shipments", "dashboard_data"} <= set(jobs)
+    main(["monthly_2007", sf0001, "--output", os.path.join(scratch, "out")])
+    assert spark.read.parquet(os.path.join(scratch, "out")).count() == 12
+    main(["--list"])
+    assert "monthly_2007" in capsys.readouterr().out
