@@ -79,3 +79,13 @@ def test_city_forms_ignore_case_and_outer_space(spark):
     rows = spark.createDataFrame([("Brooklyn",), ("BROOKLYN ",), (nbsp,), ("Queens",), (None,)], "buyerCity string")
     got = quality.city_variants(rows).collect()
     assert [(r.city_key, r.spellings, r.rows) for r in got] == [("brooklyn", ["BROOKLYN ", "Brooklyn", nbsp], 3)]
+
+
+def test_late_rows_scan_the_lines_once(spark, odd):
+    from tests.oracle import explain
+
+    df = plans.late_rows_by_chunk(spark, odd)
+    df.collect()
+    # The per-chunk, per-date counts are checkpointed once; the result plan
+    # reads them back instead of scanning the landed lines again.
+    assert "shipment_lines.parquet" not in explain(df)

@@ -69,3 +69,9 @@ def test_range_filter_reaches_the_scan(spark, sf001):
     assert "StringEndsWith(transactionDate,2007)" in plan
     assert "EqualTo(drugName,HYDROCODONE)" in plan
     assert "ReadSchema: struct<drugName:string,transactionDate:string>" in plan
+
+
+def test_saved_searches_read_shipments_once(spark, sf001):
+    plan = explain(searches.run_saved_searches(spark, sf001))
+    assert plan.count("shipments.parquet") == 1
+    assert "BroadcastNestedLoopJoin" in plan and "CartesianProduct" not in plan
