@@ -180,3 +180,43 @@ def exact_field_lookup(rows: DataFrame, field: str, value: str) -> DataFrame:
         .groupBy("noReporterDEA")
         .agg(F.count(F.lit(1)).alias("shipments"))
     )
+
+
+def _join_on_peers(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Join on ``keys`` with NULL equal to NULL (a NULL business activity is a peer group too)."""
+    renamed = right.select(*[F.col(c).alias(f"_peer_{c}") for c in keys], *[c for c in right.columns if c not in keys])
+    condition = [F.col(c).eqNullSafe(F.col(f"_peer_{c}")) for c in keys]
+    return left.join(renamed, condition).drop(*[f"_peer_{c}" for c in keys])
+
+
+# Scale factor that makes the median absolute deviation estimate the
+# standard deviation of normally distributed data.
+MAD_TO_SIGMA = 1.4826
+
+
+def order_anomaly_scores(rows: DataFrame, threshold: float = 3.5, accuracy: int = 10_000) -> DataFrame:
+    """How unusual each buyer-month's dosage units are against its peers.
+
+    Peers are the buyers with the same business activity ordering the same
+    drug in the same month. The score is a robust z-score,
+    ``(units - peer median) / (1.4826 * peer MAD)``, where MAD is the median
+    absolute deviation from the peer median; it is NULL when the MAD is 0.
+    A buyer-month is flagged when its score exceeds ``threshold``. Medians
+    come from quantile sketches (rank error at most n / ``accuracy``), so a
+    peer group of any size is summarised in fixed memory.
+    """
+    dated = with_valid_date(rows).where(F.col("buyerDEA").isNotNull() & F.col("drugName").isNotNull())
+    monthly = dated.groupBy("buyerDEA", "buyerBusAct", "drugName", month_label(F.col("_date")).alias("month")).agg(units())
+    peers = ["buyerBusAct", "drugName", "month"]
+    centre = monthly.groupBy(*peers).agg(
+        F.percentile_approx("units", 0.5, accuracy).alias("peer_median"), F.count(F.lit(1)).alias("peers")
+    )
+    with_centre = _join_on_peers(monthly, centre, peers)
+    spread = (
+        with_centre.select(*peers, F.abs(F.col("units") - F.col("peer_median")).alias("_dev"))
+        .groupBy(*peers)
+        .agg(F.percentile_approx("_dev", 0.5, accuracy).alias("peer_mad"))
+    )
+    scored = _join_on_peers(with_centre, spread, peers)
+    score = F.when(F.col("peer_mad") > 0, (F.col("units") - F.col("peer_median")) / (F.col("peer_mad") * MAD_TO_SIGMA))
+    return scored.withColumn("score", score).withColumn("flagged", F.coalesce(F.col("score") > threshold, F.lit(False)))

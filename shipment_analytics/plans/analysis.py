@@ -232,3 +232,8 @@ SELECT buyerDEA, component,
        CASE WHEN component IS NULL THEN 1 ELSE count(*) OVER (PARTITION BY component) END AS size
 FROM buyer
 """
+
+
+def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Robust z-scores of buyer-month dosage units against comparable buyers."""
+    return volumes.order_anomaly_scores(shipments(spark, data_dir))

@@ -44,3 +44,39 @@ def test_trailing_average_counts_empty_months_as_zero(spark):
     )
     got = {r.month: r.trailing_avg for r in volumes.buyer_month_trailing_avg(rows).collect()}
     assert got == {"2007-01": 0.0, "2007-03": 10.0, "2007-08": 5.0}
+
+
+def _lower_quantile(values, q):
+    """Smallest value with at least a share q of the values at or below it."""
+    xs = sorted(values)
+    for i, x in enumerate(xs):
+        if (i + 1) / len(xs) >= q:
+            return x
+    return xs[-1]
+
+
+def test_anomaly_scores_match_brute_force(spark, odd):
+    from collections import defaultdict
+
+    got = {(r.buyerDEA, r.buyerBusAct, r.drugName, r.month): r for r in analysis.order_anomaly_scores(spark, odd).collect()}
+    con = duck(odd)
+    monthly = con.sql(
+        "SELECT buyerDEA, buyerBusAct, drugName, strftime(CAST(try_strptime(transactionDate, '%m%d%Y') AS DATE), '%Y-%m') m, "
+        "coalesce(sum(dosageUnit), 0) FROM shipments WHERE regexp_full_match(transactionDate, '[0-9]{8}') "
+        "AND try_strptime(transactionDate, '%m%d%Y') IS NOT NULL AND buyerDEA IS NOT NULL AND drugName IS NOT NULL GROUP BY ALL"
+    ).fetchall()
+    groups = defaultdict(list)
+    for b, act, drug, m, u in monthly:
+        groups[(act, drug, m)].append(u)
+    assert len(got) == len(monthly)
+    for b, act, drug, m, u in monthly:
+        values = groups[(act, drug, m)]
+        med = _lower_quantile(values, 0.5)
+        mad = _lower_quantile([abs(v - med) for v in values], 0.5)
+        row = got[(b, act, drug, m)]
+        assert row.peers == len(values) and row.peer_median == med and row.peer_mad == mad
+        if mad > 0:
+            assert abs(row.score - (u - med) / (1.4826 * mad)) < 1e-9
+            assert row.flagged == (row.score > 3.5)
+        else:
+            assert row.score is None and row.flagged is False
