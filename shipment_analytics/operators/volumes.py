@@ -220,3 +220,45 @@ def order_anomaly_scores(rows: DataFrame, threshold: float = 3.5, accuracy: int
     scored = _join_on_peers(with_centre, spread, peers)
     score = F.when(F.col("peer_mad") > 0, (F.col("units") - F.col("peer_median")) / (F.col("peer_mad") * MAD_TO_SIGMA))
     return scored.withColumn("score", score).withColumn("flagged", F.coalesce(F.col("score") > threshold, F.lit(False)))
+
+
+def monthly_units_forecast(rows: DataFrame, horizon: int = 3) -> DataFrame:
+    """Dosage units forecast for the ``horizon`` months after each series ends.
+
+    A series is a (drugName, buyerState) pair's monthly units from its
+    first to its last month with shipments, months without shipments
+    counting 0. The forecast extends the series' least-squares linear
+    trend, computed from five sums per series (partial aggregation, no
+    per-series collection), and is never below 0.
+    """
+    dated = with_valid_date(rows)
+    monthly = dated.groupBy("drugName", "buyerState", month_index(F.col("_date")).alias("t")).agg(units())
+    spans = monthly.groupBy("drugName", "buyerState").agg(F.min("t").alias("_first"), F.max("t").alias("_last"))
+    calendar = spans.select("drugName", "buyerState", "_last", F.explode(F.sequence("_first", "_last")).alias("t"))
+    keys = ["drugName", "buyerState", "t"]
+    renamed = monthly.select(*[F.col(c).alias(f"_m_{c}") for c in keys], "units")
+    filled = calendar.join(renamed, [F.col(c).eqNullSafe(F.col(f"_m_{c}")) for c in keys], "left").select(
+        "drugName", "buyerState", "_last", "t", F.coalesce("units", F.lit(0.0)).alias("y")
+    )
+    sums = filled.groupBy("drugName", "buyerState", "_last").agg(
+        F.count(F.lit(1)).cast("double").alias("n"),
+        F.sum("t").cast("double").alias("st"),
+        F.sum("y").alias("sy"),
+        F.sum(F.col("t").cast("double") * F.col("t")).alias("stt"),
+        F.sum(F.col("t") * F.col("y")).alias("sty"),
+    )
+    denominator = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
+    slope = F.when(denominator != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denominator).otherwise(0.0)
+    fitted = sums.withColumn("trend_per_month", slope).withColumn(
+        "_intercept", (F.col("sy") - F.col("trend_per_month") * F.col("st")) / F.col("n")
+    )
+    ahead = fitted.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_step"))
+    target = F.col("_last") + F.col("_step")
+    return ahead.select(
+        "drugName",
+        "buyerState",
+        F.format_string("%04d-%02d", F.floor(target / 12).cast("int"), (target % 12 + 1).cast("int")).alias("month"),
+        F.greatest(F.col("_intercept") + F.col("trend_per_month") * target, F.lit(0.0)).alias("forecast_units"),
+        "trend_per_month",
+        F.col("n").cast("bigint").alias("history_months"),
+    )

@@ -237,3 +237,8 @@ FROM buyer
 def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Robust z-scores of buyer-month dosage units against comparable buyers."""
     return volumes.order_anomaly_scores(shipments(spark, data_dir))
+
+
+def monthly_units_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next three months' dosage units per drug and buyer state, by linear trend."""
+    return volumes.monthly_units_forecast(shipments(spark, data_dir))

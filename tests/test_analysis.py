@@ -80,3 +80,32 @@ def test_anomaly_scores_match_brute_force(spark, odd):
             assert row.flagged == (row.score > 3.5)
         else:
             assert row.score is None and row.flagged is False
+
+
+def test_forecast_matches_least_squares(spark, odd):
+    from collections import defaultdict
+
+    import numpy as np
+
+    got = defaultdict(dict)
+    for r in analysis.monthly_units_forecast(spark, odd).collect():
+        got[(r.drugName, r.buyerState)][r.month] = (r.forecast_units, r.trend_per_month, r.history_months)
+    series = defaultdict(dict)
+    for drug, state, y, m, u in duck(odd).sql(
+        "SELECT drugName, buyerState, year(d), month(d), coalesce(sum(dosageUnit), 0) FROM "
+        "(SELECT *, CAST(try_strptime(transactionDate, '%m%d%Y') AS DATE) AS d FROM shipments "
+        " WHERE regexp_full_match(transactionDate, '[0-9]{8}')) WHERE d IS NOT NULL GROUP BY ALL"
+    ).fetchall():
+        series[(drug, state)][y * 12 + m - 1] = u
+    assert set(got) == set(series)
+    for key, points in series.items():
+        ts = list(range(min(points), max(points) + 1))
+        ys = [points.get(t, 0.0) for t in ts]
+        slope, intercept = (np.polyfit(ts, ys, 1) if len(ts) > 1 else (0.0, ys[0]))
+        assert len(got[key]) == 3
+        for step in (1, 2, 3):
+            t = ts[-1] + step
+            label = f"{t // 12:04d}-{t % 12 + 1:02d}"
+            value, trend, n = got[key][label]
+            assert n == len(ts) and abs(trend - slope) < 1e-6 * max(1.0, abs(slope))
+            assert abs(value - max(intercept + slope * t, 0.0)) < 1e-6 * max(1.0, abs(intercept + slope * t))
