@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import session_conf
-from ..schema import INGEST_PART_COLUMNS, RECORD_COLUMNS, RECORD_SCHEMA
+from ..schema import INGEST_PART_COLUMNS, RECORD_SCHEMA
 
 COMPRESSION = "zlib"
 
@@ -108,4 +108,3 @@ INGESTION_READ_SCHEMA = schema_with([(c, T.StringType()) for c in INGEST_PART_CO
 CHUNK_READ_SCHEMA = T.StructType(
     [T.StructField("chunk", T.StringType(), True), T.StructField("line_no", T.IntegerType(), True)] + RECORD_SCHEMA.fields
 )
-RECORD_ORDER = RECORD_COLUMNS
