@@ -234,31 +234,39 @@ def monthly_units_forecast(rows: DataFrame, horizon: int = 3) -> DataFrame:
     dated = with_valid_date(rows)
     monthly = dated.groupBy("drugName", "buyerState", month_index(F.col("_date")).alias("t")).agg(units())
     spans = monthly.groupBy("drugName", "buyerState").agg(F.min("t").alias("_first"), F.max("t").alias("_last"))
-    calendar = spans.select("drugName", "buyerState", "_last", F.explode(F.sequence("_first", "_last")).alias("t"))
+    calendar = spans.select("drugName", "buyerState", "_first", "_last", F.explode(F.sequence("_first", "_last")).alias("t"))
     keys = ["drugName", "buyerState", "t"]
     renamed = monthly.select(*[F.col(c).alias(f"_m_{c}") for c in keys], "units")
+    # Months are counted from each series' first month, which keeps the
+    # least-squares sums small and free of cancellation.
     filled = calendar.join(renamed, [F.col(c).eqNullSafe(F.col(f"_m_{c}")) for c in keys], "left").select(
-        "drugName", "buyerState", "_last", "t", F.coalesce("units", F.lit(0.0)).alias("y")
+        "drugName",
+        "buyerState",
+        "_first",
+        "_last",
+        (F.col("t") - F.col("_first")).alias("x"),
+        F.coalesce("units", F.lit(0.0)).alias("y"),
     )
-    sums = filled.groupBy("drugName", "buyerState", "_last").agg(
+    sums = filled.groupBy("drugName", "buyerState", "_first", "_last").agg(
         F.count(F.lit(1)).cast("double").alias("n"),
-        F.sum("t").cast("double").alias("st"),
+        F.sum("x").cast("double").alias("sx"),
         F.sum("y").alias("sy"),
-        F.sum(F.col("t").cast("double") * F.col("t")).alias("stt"),
-        F.sum(F.col("t") * F.col("y")).alias("sty"),
+        F.sum(F.col("x").cast("double") * F.col("x")).alias("sxx"),
+        F.sum(F.col("x") * F.col("y")).alias("sxy"),
     )
-    denominator = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when(denominator != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denominator).otherwise(0.0)
+    denominator = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
+    slope = F.when(denominator != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denominator).otherwise(0.0)
     fitted = sums.withColumn("trend_per_month", slope).withColumn(
-        "_intercept", (F.col("sy") - F.col("trend_per_month") * F.col("st")) / F.col("n")
+        "_intercept", (F.col("sy") - F.col("trend_per_month") * F.col("sx")) / F.col("n")
     )
     ahead = fitted.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_step"))
     target = F.col("_last") + F.col("_step")
+    offset = target - F.col("_first")
     return ahead.select(
         "drugName",
         "buyerState",
         F.format_string("%04d-%02d", F.floor(target / 12).cast("int"), (target % 12 + 1).cast("int")).alias("month"),
-        F.greatest(F.col("_intercept") + F.col("trend_per_month") * target, F.lit(0.0)).alias("forecast_units"),
+        F.greatest(F.col("_intercept") + F.col("trend_per_month") * offset, F.lit(0.0)).alias("forecast_units"),
         "trend_per_month",
         F.col("n").cast("bigint").alias("history_months"),
     )
