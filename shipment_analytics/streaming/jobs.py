@@ -126,12 +126,14 @@ def stream_day_counts(lines: DataFrame, mart_path: str, checkpoint: str) -> None
 def dedup_lines(lines: DataFrame, log_path: str, checkpoint: str) -> None:
     """Track, per distinct line text, its first arrival across all batches.
 
-    The state store holds the earliest ``(landed_at, line_id)`` seen for
-    each text; each batch appends the texts whose earliest arrival changed
-    to a log partitioned by batch (a replayed batch replaces its partition).
-    ``first_arrivals`` reduces the log to the answer.
+    The state store holds, per SHA-256 digest of a line's text, the
+    earliest ``(landed_at, line_id)`` seen and its chunk: about 80 bytes per
+    distinct line instead of the whole text. Each batch appends the digests
+    whose earliest arrival changed to a log partitioned by batch (a replayed
+    batch replaces its partition). ``first_arrivals`` reduces the log and
+    joins the texts back from the landed lines.
     """
-    firsts = lines.groupBy("value").agg(
+    firsts = lines.groupBy(F.sha2("value", 256).alias("_digest")).agg(
         F.min_by(F.struct("line_id", "chunk", "landed_at"), F.struct("landed_at", "line_id")).alias("_first")
     )
 
@@ -141,10 +143,12 @@ def dedup_lines(lines: DataFrame, log_path: str, checkpoint: str) -> None:
     run_until_caught_up(firsts.writeStream.outputMode("update").foreachBatch(store), checkpoint, stateful=True)
 
 
-def first_arrivals(spark: SparkSession, log_path: str) -> DataFrame:
+def first_arrivals(spark: SparkSession, log_path: str, lines: DataFrame) -> DataFrame:
+    """One row per distinct line text: the first arrival's line id, chunk and text."""
     log = spark.read.parquet(log_path)
-    best = log.groupBy("value").agg(F.min_by("_first", F.struct("_first.landed_at", "_first.line_id")).alias("_first"))
-    return best.select(F.col("_first.line_id").alias("line_id"), F.col("_first.chunk").alias("chunk"), "value")
+    best = log.groupBy("_digest").agg(F.min_by("_first", F.struct("_first.landed_at", "_first.line_id")).alias("_first"))
+    ids = best.select(F.col("_first.line_id").alias("line_id"), F.col("_first.chunk").alias("chunk"))
+    return ids.join(lines.select("line_id", "value"), "line_id").select("line_id", "chunk", "value")
 
 
 # Documents to the row index -------------------------------------------------------
