@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 
 
-def buyer_components(rows: DataFrame, max_rounds: int = 100) -> DataFrame:
+def buyer_components(rows: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """``(buyerDEA, component, size)``: the smallest distributor code reachable
     from each buyer, and how many buyers share it.
 
     A buyer seen only on rows without a distributor is a component of its
-    own: its label is NULL and its size 1.
+    own: its label is NULL and its size 1. Labels only ever decrease, so
+    the rounds always converge; ``max_rounds`` optionally turns a longer
+    run into an error instead of waiting.
     """
     checkpoint_root(rows.sparkSession)
     edges = (
@@ -33,7 +35,9 @@ def buyer_components(rows: DataFrame, max_rounds: int = 100) -> DataFrame:
         .checkpoint()
     )
     reporter_label = edges.select("r", F.col("r").alias("label")).distinct()
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        rounds += 1
         buyer_label = edges.join(reporter_label, "r").groupBy("b").agg(F.min("label").alias("label"))
         new_reporter_label = edges.join(buyer_label, "b").groupBy("r").agg(F.min("label").alias("label")).checkpoint()
         changed = (
@@ -46,8 +50,8 @@ def buyer_components(rows: DataFrame, max_rounds: int = 100) -> DataFrame:
         reporter_label = new_reporter_label
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"labels still changing after {max_rounds} rounds")
     buyer_label = edges.join(reporter_label, "r").groupBy("b").agg(F.min("label").alias("component"))
     buyers = rows.where(F.col("buyerDEA").isNotNull()).select(F.col("buyerDEA").alias("b")).distinct()
     labelled = buyers.join(buyer_label, "b", "left")

@@ -109,3 +109,15 @@ def test_forecast_matches_least_squares(spark, odd):
             value, trend, n = got[key][label]
             assert n == len(ts) and abs(trend - slope) < 1e-6 * max(1.0, abs(slope))
             assert abs(value - max(intercept + slope * t, 0.0)) < 1e-6 * max(1.0, abs(intercept + slope * t))
+
+
+def test_components_follow_long_chains(spark):
+    from shipment_analytics.operators.graph import buyer_components
+
+    # A made-up chain: buyer i shares distributor i with buyer i-1.
+    edges = [(f"B{i:03d}", f"R{i:03d}") for i in range(12)] + [(f"B{i:03d}", f"R{i - 1:03d}") for i in range(1, 12)]
+    edges.append(("LONE", None))
+    rows = spark.createDataFrame(edges, "buyerDEA string, noReporterDEA string")
+    got = {r.buyerDEA: (r.component, r.size) for r in buyer_components(rows).collect()}
+    assert {got[f"B{i:03d}"] for i in range(12)} == {("R000", 12)}
+    assert got["LONE"] == (None, 1)
