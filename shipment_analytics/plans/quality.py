@@ -130,9 +130,6 @@ SELECT e.chunk, arg_min(e.copy_of, (e.at, e.name)) AS copy_of, any_value(c.lines
 FROM earlier e JOIN chunks c ON c.chunk = e.chunk GROUP BY e.chunk
 """
 
-DEDUP_SHIPMENTS_SQL = None  # built below from the column list
-
-
 def _dedup_sql() -> str:
     from ..schema import RECORD_COLUMNS
 
