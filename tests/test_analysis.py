@@ -121,3 +121,15 @@ def test_components_follow_long_chains(spark):
     got = {r.buyerDEA: (r.component, r.size) for r in buyer_components(rows).collect()}
     assert {got[f"B{i:03d}"] for i in range(12)} == {("R000", 12)}
     assert got["LONE"] == (None, 1)
+
+
+def test_phrase_search_handles_unicode_letters_and_digits(spark):
+    # Made-up buyer names with accented letters and digits.
+    names = spark.createDataFrame(
+        [("B1", "FARMÁCIA São Bento 24H"), ("B2", "farmácia são-bento"), ("B3", "Farmacia Sao Bento"), ("B4", "são bento farmácia")],
+        "buyerDEA string, buyerName string",
+    )
+    got = {r.buyerDEA for r in volumes.text_phrase_search(names, "buyerName", "Farmácia São Bento").collect()}
+    assert got == {"B1", "B2"}
+    digits = {r.buyerDEA for r in volumes.text_phrase_search(names, "buyerName", "bento 24h").collect()}
+    assert digits == {"B1"}
