@@ -89,3 +89,11 @@ def test_late_rows_scan_the_lines_once(spark, odd):
     # The per-chunk, per-date counts are checkpointed once; the result plan
     # reads them back instead of scanning the landed lines again.
     assert "shipment_lines.parquet" not in explain(df)
+
+
+def test_city_forms_fold_unicode_case_and_space(spark):
+    # Made-up city spellings: accented capitals, an ideographic space and a no-break space.
+    cities = [("ÉVORA",), ("évora　",), (" Évora",), ("EVORA",)]
+    rows = spark.createDataFrame(cities, "buyerCity string")
+    got = {r.city_key: (r.spellings, r.rows) for r in quality.city_variants(rows).collect()}
+    assert got == {"évora": (sorted(["ÉVORA", "évora　", " Évora"]), 3)}
