@@ -75,3 +75,21 @@ def test_saved_searches_read_shipments_once(spark, sf001):
     plan = explain(searches.run_saved_searches(spark, sf001))
     assert plan.count("shipments.parquet") == 1
     assert "BroadcastNestedLoopJoin" in plan and "CartesianProduct" not in plan
+
+
+def test_instant_range_rounds_to_whole_utc_days(spark):
+    import datetime as dt
+
+    from shipment_analytics.functions.dates import date_bounds
+    from shipment_analytics.operators import filters
+
+    assert date_bounds("2006-12-31T23:00:00Z", "2007-12-31T23:00:00Z") == (dt.date(2007, 1, 1), dt.date(2007, 12, 31))
+    assert date_bounds("2007-01-01T00:00:00Z", "2007-01-01T00:00:00Z") == (dt.date(2007, 1, 1), dt.date(2007, 1, 1))
+    rows = spark.createDataFrame(
+        [("12312006",), ("01012007",), ("12312007",), ("01012008",), ("02302007",), (None,)],
+        "transactionDate string",
+    )
+    inside = rows.where(filters.time_range("transactionDate", "2006-12-31T23:00:00Z", "2007-12-31T23:00:00Z"))
+    assert sorted(r[0] for r in inside.collect()) == ["01012007", "12312007"]
+    empty = rows.where(filters.time_range("transactionDate", "2007-01-01T01:00:00Z", "2007-01-01T22:00:00Z"))
+    assert empty.count() == 0
