@@ -69,3 +69,16 @@ def test_bulk_body_pairs_action_and_document(spark, scratch):
     body = [r.value for r in spark.read.text(f"{scratch}/bulk").collect()]
     assert body == ['{"index":{}}', runs.first().value]
     assert spark.read.parquet(f"{scratch}/rejects").count() == 1
+
+
+def test_merge_treats_missing_keys_as_equal(spark):
+    # Made-up city-mart lines without a drug (count 0) and without a city.
+    lines = [
+        (1, "city", dt.datetime(2020, 5, 1), '{"buyerCity":"A","transactionDate":"01022007","count":0}'),
+        (2, "city", dt.datetime(2020, 5, 2), '{"buyerCity":"A","transactionDate":"01022007","count":0}'),
+        (1, "city", dt.datetime(2020, 5, 1), '{"drugName":"X","transactionDate":"01022007","count":3}'),
+        (2, "city", dt.datetime(2020, 5, 2), '{"drugName":"X","transactionDate":"01022007","count":4}'),
+    ]
+    merged = mart_files.merge_mart_runs(spark.createDataFrame(lines, SCHEMA))
+    got = sorted((r.drugName or "", r.buyerCity or "", r.run_id, r["count"]) for r in merged.collect())
+    assert got == [("", "A", 2, 0), ("X", "", 2, 4)]
