@@ -36,8 +36,8 @@ PUNCTUATION = fold_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 
 def string_buffers(texts: pa.Array) -> tuple[np.ndarray, bytes]:
-    """Offsets (from 0) and bytes of a string array; a null has no bytes."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    """Offsets (from 0) and bytes of a string or binary array; a null has no bytes."""
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     if not len(texts):
         return np.zeros(1, np.int64), b""
