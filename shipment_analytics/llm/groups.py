@@ -51,9 +51,10 @@ def blocked_groups(rows: DataFrame, group: str, member: str, block_rows: int) ->
     Adds ``left_block`` and ``right_block``. A group of at most ``block_rows``
     rows is one unit (0, 0). A larger one is split into blocks by a hash of
     ``member``, and every pair of blocks becomes a unit, so each pair of
-    members still meets in one of them. Groups of one row are left out.
+    members still meets in one of them. Groups of one row are left out. The
+    sizes are stored first, so that the join can split a large group over tasks.
     """
-    sizes = rows.groupBy(group).agg(F.count("*").alias("group_rows")).filter("group_rows > 1")
+    sizes = stored(rows.groupBy(group).agg(F.count("*").alias("group_rows")).filter("group_rows > 1"), "group-sizes")
     blocks = F.ceil(F.col("group_rows") / F.lit(block_rows)).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     return (

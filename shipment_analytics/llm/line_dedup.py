@@ -65,7 +65,8 @@ def drop_repeated_lines(documents: DataFrame, min_documents: int = 2, min_chars:
 
     lines = stored(documents.select(owner.alias("owner"), "text").mapInArrow(keys_of, "owner long, line binary"), "line-keys")
     counted = lines.groupBy("line").agg(F.count_distinct("owner").alias("documents"), F.min("owner").alias("first"))
-    shared = counted.filter(F.col("documents") >= min_documents).select("line", "first")
+    # Stored, so that both sides of the join are plain exchanges and a very common line can be split over tasks.
+    shared = stored(counted.filter(F.col("documents") >= min_documents).select("line", "first"), "shared-lines")
     drops = lines.join(shared, "line").filter("owner <> first").groupBy("owner").agg(F.collect_set("line").alias("__drops"))
 
     names = documents.columns
