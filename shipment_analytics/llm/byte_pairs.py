@@ -16,13 +16,12 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -38,34 +37,38 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Every way to cut a vocabulary entry into two others, with the entry's rank.
 MERGES_SQL = """
 CREATE TABLE merges AS
-SELECT l.token AS left_token, r.token AS right_token, v.token AS merged
+SELECT (l.token::BIGINT << 20) | r.token AS pair, v.token AS merged
 FROM (SELECT token, hex, unnest(range(2, len(hex), 2)) AS cut FROM vocabulary) v
 JOIN vocabulary l ON l.hex = v.hex[1 : v.cut]
 JOIN vocabulary r ON r.hex = v.hex[v.cut + 1 :]
 """
 
-#: Rounds of the query over (word, position, token) rows. A rank is also the merged
+#: A row is a token at a place: the word's number times 2^20 plus the position in
+#: the word. A round finds each word's least pair, puts the merged token at its
+#: left place and leaves out the right one. A rank is also the merged
 #: token's id, so the least id is the least rank, and ties go to the left.
 ENCODE_SQL = """
 WITH RECURSIVE step AS (
-    SELECT word, pos, token, 0 AS done FROM start
+    SELECT place, token, 0 AS done FROM start
     UNION ALL
-    SELECT word, pos, CASE WHEN best & 1048575 = pos THEN (best >> 20)::INTEGER ELSE token END,
-           CASE WHEN best IS NULL THEN 1 ELSE 0 END
-    FROM (
-        SELECT *, min(found) OVER (PARTITION BY word) AS best
-        FROM (
-            SELECT s.word, s.pos, s.token, s.before, (m.merged::BIGINT << 20) | s.pos AS found
+    (
+        WITH pairs AS MATERIALIZED (
+            SELECT s.place, s.token, s.before, (m.merged::BIGINT << 20) | (s.place & 1048575) AS found
             FROM (
-                SELECT word, pos, token, lead(token) OVER w AS after, lag(pos) OVER w AS before
-                FROM step WHERE done = 0 WINDOW w AS (PARTITION BY word ORDER BY pos)
+                SELECT place, token, lag(place) OVER w AS before, lead(place) OVER w AS next, lead(token) OVER w AS after
+                FROM step WHERE done = 0 WINDOW w AS (ORDER BY place)
             ) s
-            LEFT JOIN merges m ON m.left_token = s.token AND m.right_token = s.after
-        )
+            LEFT JOIN merges m ON m.pair = (s.token::BIGINT << 20) | s.after AND (s.next >> 20) = (s.place >> 20)
+        ),
+        least AS (SELECT (place >> 20) AS word, min(found) AS best FROM pairs GROUP BY word)
+        SELECT place,
+               CASE WHEN (best & 1048575) = (place & 1048575) THEN (best >> 20)::INTEGER ELSE token END,
+               CASE WHEN best IS NULL THEN 1 ELSE 0 END
+        FROM pairs JOIN least ON word = (place >> 20)
+        WHERE best IS NULL OR before IS NULL OR before <> ((word << 20) | (best & 1048575))
     )
-    WHERE best IS NULL OR before IS NULL OR before <> best & 1048575
 )
-SELECT word, token FROM step WHERE done = 1 ORDER BY word, pos
+SELECT (place >> 20) AS word, token FROM step WHERE done = 1 ORDER BY place
 """
 
 DECODE_SQL = """
@@ -75,13 +78,15 @@ GROUP BY text ORDER BY text
 """
 
 #: Words encoded by one run of the recursive query.
-_WORDS_AT_ONCE = 50_000
+_WORDS_AT_ONCE = 20_000
 #: Bytes of the longest word that the recursive query takes.
 _LONGEST_WORD = 1_000
+#: Text bytes encoded at once.
+_ENCODE_BYTES = 6 << 20
 #: Token bytes decoded by one query.
-_DECODE_BYTES = 4 << 20
-#: Pieces remembered while a task runs.
-_REMEMBERED = 1_000_000
+_DECODE_BYTES = 1 << 20
+#: Encoded words remembered for the next batches.
+_REMEMBERED = 300_000
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -117,71 +122,56 @@ class BytePairs:
     """Encoding and decoding for one vocabulary."""
 
     def __init__(self, ranks: bytes) -> None:
-        self.ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.byte_ids = np.array([self.ids[bytes([b])] for b in range(256)], np.int32)
+        ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self.byte_ids = np.array([ids[bytes([b])] for b in range(256)], np.int32)
+        self.vocabulary = {token: int(rank).to_bytes(4, "little") for token, rank in ids.items()}
+        self.words: dict[bytes, bytes] = {}
         self.pattern = regex.compile(PATTERN)
-        self.long_words = tiktoken.Encoding("long-words", pat_str=PATTERN, mergeable_ranks=self.ids, special_tokens={})
+        self.long_words = tiktoken.Encoding("long-words", pat_str=PATTERN, mergeable_ranks=ids, special_tokens={})
         self.db = duckdb.connect(config={"threads": 1})
-        vocabulary = pa.table({"hex": [token.hex() for token in self.ids], "token": pa.array(self.ids.values(), pa.int32())})
+        vocabulary = pa.table({"hex": [token.hex() for token in ids], "token": pa.array(ids.values(), pa.int32())})
         self.db.register("loaded", vocabulary)
         self.db.execute("CREATE TABLE vocabulary AS SELECT * FROM loaded")
         self.db.unregister("loaded")
         self.db.execute(MERGES_SQL)
-        self.forget()
 
-    def forget(self) -> None:
-        self.pieces = pa.array([], pa.large_string())
-        self.piece_ids = pa.array([], pa.large_list(pa.int32()))
-
-    def _merge(self, words: list[bytes]) -> pa.Array:
+    def _merge(self, words: list[bytes]) -> list[bytes]:
         """Token ids of words that are no tokens themselves, by the recursive query."""
         lengths = np.array([len(w) for w in words])
         start = {
-            "word": pa.array(np.repeat(np.arange(len(words)), lengths), pa.int32()),
-            "pos": pa.array(np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths), pa.int32()),
+            "place": pa.array((np.repeat(np.arange(len(words)), lengths) << 20) + np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)),
             "token": pa.array(self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]),
         }
         self.db.register("start", pa.table(start))
         merged = self.db.sql(ENCODE_SQL).to_arrow_table().combine_chunks()
         self.db.unregister("start")
-        bounds = np.searchsorted(merged["word"].to_numpy(), np.arange(len(words) + 1))
-        return pa.LargeListArray.from_arrays(pa.array(bounds, pa.int64()), merged["token"].to_numpy())
-
-    def encode_words(self, words: pa.Array) -> pa.Array:
-        """A list of token ids for each word."""
-        raw = words.cast(pa.large_binary()).to_pylist()
-        whole = np.array([self.ids.get(w, -1) for w in raw], np.int32)
-        size = np.array([len(w) for w in raw])
-        others, long = np.flatnonzero((whole < 0) & (size <= _LONGEST_WORD)), np.flatnonzero((whole < 0) & (size > _LONGEST_WORD))
-        parts = [pa.LargeListArray.from_arrays(pa.array(np.arange(len(raw) + 1)), whole)]
-        for at in range(0, len(others), _WORDS_AT_ONCE):
-            parts.append(self._merge([raw[i] for i in others[at : at + _WORDS_AT_ONCE].tolist()]))
-        parts.append(pa.array([self.long_words.encode_ordinary(raw[i].decode()) for i in long.tolist()], pa.large_list(pa.int32())))
-        place = np.arange(len(raw))
-        place[np.append(others, long)] = len(raw) + np.arange(len(others) + len(long))
-        return pa.concat_arrays(parts).take(pa.array(place))
-
-    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
-        found = [self.pattern.findall(piece) for piece in pieces.to_pylist()]
-        words = pa.array([w for words in found for w in words], pa.large_string()).dictionary_encode()
-        ids = self.encode_words(words.dictionary).take(words.indices)
-        bounds = np.append(0, np.cumsum([len(words) for words in found]))
-        return pa.LargeListArray.from_arrays(pa.array(ids.offsets.to_numpy()[bounds]), ids.values)
+        bounds = (4 * np.searchsorted(merged["word"].to_numpy(), np.arange(len(words) + 1))).tolist()
+        ids = merged["token"].to_numpy().astype("<u4").tobytes()
+        return [ids[a:z] for a, z in zip(bounds, bounds[1:])]
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Encode words that are neither tokens nor remembered."""
+        new = [w for w in words if w not in self.vocabulary and w not in self.words]
+        if len(self.words) + len(new) > _REMEMBERED:
+            self.words = {}
+            new = [w for w in words if w not in self.vocabulary]
+        for word in [w for w in new if len(w) > _LONGEST_WORD]:
+            self.words[word] = np.array(self.long_words.encode_ordinary(word.decode()), "<u4").tobytes()
+        new = [w for w in new if len(w) <= _LONGEST_WORD]
+        for at in range(0, len(new), _WORDS_AT_ONCE):
+            part = new[at : at + _WORDS_AT_ONCE]
+            self.words.update(zip(part, self._merge(part)))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The token ids of each text as little-endian unsigned 32-bit integers."""
         bounds, codes, pieces = cut_pieces(texts)
-        if len(self.pieces) > _REMEMBERED:
-            self.forget()
-        new = pieces.filter(pc.is_null(pc.index_in(pieces, value_set=self.pieces)))
-        if len(new):
-            self.piece_ids = pa.concat_arrays([self.piece_ids, self._encode_pieces(new)])
-            self.pieces = pa.concat_arrays([self.pieces, new])
-        known = pc.index_in(pieces, value_set=self.pieces).to_numpy(zero_copy_only=False)
-        ids = self.piece_ids.take(pa.array(known[codes], pa.int64())) if len(codes) else self.piece_ids.slice(0, 0)
-        ends = ids.offsets.to_numpy()[bounds]
-        values = ids.values.to_numpy().astype("<u4", copy=False)
-        return [values[a:z].tobytes() for a, z in zip(ends[:-1].tolist(), ends[1:].tolist())]
+        matches = [[w.encode() for w in self.pattern.findall(piece)] for piece in pieces.to_pylist()]
+        self._learn({w for words in matches for w in words})
+        known = self.vocabulary | self.words
+        ids = pa.array([b"".join([known[w] for w in words]) for words in matches], pa.large_binary())
+        offsets, data = string_buffers(ids.take(pa.array(codes, pa.int64())))
+        ends = offsets[bounds].tolist()
+        return [data[a:z] for a, z in zip(ends, ends[1:])]
 
     def decode(self, ids: pa.Array) -> list[bytes]:
         """The bytes of each sequence of token ids. Ids outside the vocabulary add nothing."""
@@ -206,19 +196,21 @@ def _codec(ranks: bytes) -> BytePairs:
     return BytePairs(ranks)
 
 
-def _with_binary(documents: DataFrame, source: str, target: str, convert, limit: int) -> DataFrame:
-    """``documents`` with a binary column made from ``source`` by ``convert``, batch by batch."""
-    names = [c for c in documents.columns if c != target]
+def _converted(documents: DataFrame, source: str, targets: list[str], convert: Callable[[pa.Array], list[list[bytes]]], limit: int) -> DataFrame:
+    """``documents`` with binary columns ``targets`` made from ``source`` by ``convert``, batch by batch."""
+    names = [c for c in documents.columns if c not in targets]
     packed = documents.select(F.col(source).alias("value"), F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"))
-    schema = T.StructType([packed.schema["row"]]).add("made", "binary")
+    made = [f"made_{i}" for i in range(len(targets))]
+    schema = T.StructType([packed.schema["row"], *[T.StructField(m, T.BinaryType()) for m in made]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, "value", limit):
-                yield pa.record_batch({"row": batch.column("row"), "made": pa.array(convert(batch.column("value")), pa.binary())})
+                columns = [pa.array(values, pa.binary()) for values in convert(batch.column("value"))]
+                yield pa.record_batch([batch.column("row"), *columns], ["row", *made])
 
-    made = packed.mapInArrow(run, schema)
-    return made.select(*[F.col(f"row.`{c}`").alias(c) for c in names], F.col("made").alias(target))
+    rows = packed.mapInArrow(run, schema)
+    return rows.select(*[F.col(f"row.`{c}`").alias(c) for c in names], *[F.col(m).alias(t) for m, t in zip(made, targets)])
 
 
 def encode_texts(documents: DataFrame, ranks: bytes) -> DataFrame:
@@ -228,7 +220,7 @@ def encode_texts(documents: DataFrame, ranks: bytes) -> DataFrame:
     special tokens. A null or empty text has no tokens. An input column named
     ``token_ids`` is replaced. ``ranks`` is a rank file's content.
     """
-    return _with_binary(documents, "text", "token_ids", lambda texts: _codec(ranks).encode(texts), 16 << 20)
+    return _converted(documents, "text", ["token_ids"], lambda texts: [_codec(ranks).encode(texts)], _ENCODE_BYTES)
 
 
 def decode_tokens(documents: DataFrame, ranks: bytes) -> DataFrame:
@@ -237,14 +229,24 @@ def decode_tokens(documents: DataFrame, ranks: bytes) -> DataFrame:
     Null or empty ids decode to no bytes, and ids outside the vocabulary add
     none. An input column named ``decoded`` is replaced.
     """
-    return _with_binary(documents, "token_ids", "decoded", lambda ids: _codec(ranks).decode(ids), _DECODE_BYTES)
+    return _converted(documents, "token_ids", ["decoded"], lambda ids: [_codec(ranks).decode(ids)], _DECODE_BYTES)
+
+
+def encode_and_decode(documents: DataFrame, ranks: bytes) -> DataFrame:
+    """``token_ids`` and ``decoded`` of ``documents(text, ...)`` in one pass, to check that texts survive encoding."""
+
+    def convert(texts: pa.Array) -> list[list[bytes]]:
+        ids = _codec(ranks).encode(texts)
+        parts = slices(pa.record_batch({"ids": pa.array(ids, pa.binary())}), "ids", _DECODE_BYTES)
+        return [ids, [text for part in parts for text in _codec(ranks).decode(part.column("ids"))]]
+
+    return _converted(documents, "text", ["token_ids", "decoded"], convert, _ENCODE_BYTES)
 
 
 def token_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of the ids and of the decoded bytes for every document."""
-    ranks = read_ranks()
-    encoded = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
-    return decode_tokens(encoded.drop("text"), ranks).select(
+    coded = encode_and_decode(read_table(spark, data_dir, "documents").select("doc_id", "text"), read_ranks())
+    return coded.select(
         "doc_id",
         F.expr("length(token_ids) div 4").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
