@@ -95,6 +95,11 @@ def read_ranks(path: str | None = None) -> bytes:
         return file.read()
 
 
+def parse_ranks(ranks: bytes) -> dict[bytes, int]:
+    """The rank of each token in a rank file's content."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+
+
 def cut_pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Pieces of every text: bounds by text, a code by piece, and the distinct pieces.
 
@@ -122,7 +127,7 @@ class BytePairs:
     """Encoding and decoding for one vocabulary."""
 
     def __init__(self, ranks: bytes) -> None:
-        ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        ids = parse_ranks(ranks)
         self.byte_ids = np.array([ids[bytes([b])] for b in range(256)], np.int32)
         self.vocabulary = {token: int(rank).to_bytes(4, "little") for token, rank in ids.items()}
         self.words: dict[bytes, bytes] = {}
