@@ -10,7 +10,7 @@ from shipment_analytics.llm.decontamination import drop_contaminated
 from shipment_analytics.llm.groups import stored
 from shipment_analytics.llm.line_dedup import drop_repeated_lines
 from shipment_analytics.llm.near_duplicates import near_duplicate_groups
-from shipment_analytics.llm.quality import keep_good
+from shipment_analytics.llm.document_quality import keep_good
 from shipment_analytics.sources.tables import read_table
 
 
