@@ -9,6 +9,7 @@ take the same number of bytes, so a reader can start at any slot.
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,6 +27,10 @@ from shipment_analytics.session import work_folder
 from shipment_analytics.sources.tables import read_table
 
 
+#: Encoded pieces remembered for the next batches.
+_REMEMBERED = 400_000
+
+
 @dataclass(frozen=True)
 class ShardLayout:
     """``length`` tokens of two bytes per sequence, ``per_shard`` sequences per file."""
@@ -66,11 +71,18 @@ class _Tokens:
     def __init__(self, ranks: bytes, layout: ShardLayout) -> None:
         self.library = tiktoken.Encoding("sequences", pat_str=PATTERN, mergeable_ranks=parse_ranks(ranks), special_tokens={})
         self.layout, self.rest = layout, np.zeros(0, np.uint16)
+        self.known: dict[str, bytes] = {}
 
     def sequences(self, texts: pa.Array) -> np.ndarray:
         """Full sequences after adding ``texts``, one per row."""
         bounds, codes, pieces = cut_pieces(texts)
-        coded = [np.array(ids, np.uint16).tobytes() for ids in self.library.encode_ordinary_batch(pieces.to_pylist(), num_threads=1)]
+        names = pieces.to_pylist()
+        if len(self.known) > _REMEMBERED:
+            self.known = {}
+        for piece in names:
+            if piece not in self.known:
+                self.known[piece] = array("H", self.library.encode_ordinary(piece)).tobytes()
+        coded = [self.known[piece] for piece in names]
         offsets, data = string_buffers(pa.array(coded, pa.large_binary()).take(pa.array(codes, pa.int64())))
         ends = offsets[bounds[1:]] // 2
         stream = np.concatenate([self.rest, np.insert(np.frombuffer(data, np.uint16), ends, self.layout.end_of_text)])
