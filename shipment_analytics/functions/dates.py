@@ -48,14 +48,20 @@ def local_date(date: Column, time_zone: Column) -> Column:
     return F.convert_timezone(F.lit("UTC"), time_zone, date.cast("timestamp_ntz")).cast("date")
 
 
-def local_date_of_instant(spark: SparkSession, instant: Column, time_zone: Column) -> Column:
-    """The calendar date in ``time_zone`` of a timestamp instant.
+def utc_wall(instant: Column) -> Column:
+    """The UTC wall-clock time of an instant, to the second.
 
-    Casting an instant to a wall-clock time uses the session zone, so the
-    conversion starts from that zone.
+    It is computed from epoch seconds. A detour over the session zone's wall
+    clock would merge the two hours that the end of summer time repeats.
     """
-    session_zone = spark.conf.get("spark.sql.session.timeZone")
-    return F.convert_timezone(F.lit(session_zone), time_zone, instant.cast("timestamp_ntz")).cast("date")
+    date, second = utc_date(instant), F.pmod(F.unix_seconds(instant), F.lit(86400))
+    parts = (second / 3600, second % 3600 / 60, second % 60)
+    return F.make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date), *[F.floor(p).cast("int") for p in parts])
+
+
+def local_date_of_instant(instant: Column, time_zone: Column) -> Column:
+    """The calendar date in ``time_zone`` of a timestamp instant."""
+    return F.convert_timezone(F.lit("UTC"), time_zone, utc_wall(instant)).cast("date")
 
 
 def bucket_start(day: Column, unit: Column | str) -> Column:
@@ -101,10 +107,9 @@ def date_bounds(gte: str | dt.datetime, lte: str | dt.datetime) -> tuple[dt.date
     return first, hi.date()
 
 
-def utc_date(spark: SparkSession, instant: Column) -> Column:
+def utc_date(instant: Column) -> Column:
     """The UTC calendar date of a timestamp instant, whatever the session zone."""
-    session_zone = spark.conf.get("spark.sql.session.timeZone")
-    return F.convert_timezone(F.lit(session_zone), F.lit("UTC"), instant.cast("timestamp_ntz")).cast("date")
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
 
 
 def month_index(date: Column) -> Column:

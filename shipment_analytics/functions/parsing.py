@@ -43,6 +43,10 @@ def field_at(tokens: Column, position: int) -> Column:
     return trim_field(F.get(tokens, position))
 
 
+#: Spark's cast alone also takes control characters around the digits.
+SIGNED_INTEGER = r"\A[+-]?[0-9]+\z"
+
+
 def clean_null(field: Column) -> Column:
     """The exact token ``null`` means missing; ``NULL`` and '' are kept."""
     return F.nullif(field, F.lit("null"))
@@ -50,12 +54,12 @@ def clean_null(field: Column) -> Column:
 
 def lenient_int(field: Column) -> Column:
     """A signed ASCII integer that fits in 32 bits, else NULL."""
-    return field.try_cast("int")
+    return F.when(field.rlike(SIGNED_INTEGER), field.try_cast("int"))
 
 
 def lenient_long(field: Column) -> Column:
     """A signed ASCII integer that fits in 64 bits, else NULL."""
-    return field.try_cast("bigint")
+    return F.when(field.rlike(SIGNED_INTEGER), field.try_cast("bigint"))
 
 
 def lenient_double(field: Column) -> Column:

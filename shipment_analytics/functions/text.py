@@ -28,7 +28,7 @@ def word_text(text: Column) -> Column:
     ``"Family  Pharmacy, Inc."`` becomes ``" family pharmacy inc "``, so a
     phrase test is a plain ``contains`` on whole words.
     """
-    words = F.trim(F.regexp_replace(F.lower(text), NON_WORD, " "))
+    words = F.lower(F.trim(F.regexp_replace(text, NON_WORD, " ")))
     return F.concat(F.lit(" "), words, F.lit(" "))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,7 +36,6 @@ def time_range(
     gte: str | dt.datetime,
     lte: str | dt.datetime,
     year_partition: str | None = None,
-    max_prefilter_years: int = 16,
 ) -> Column:
     """Rows whose date (midnight UTC) lies in [gte, lte], both inclusive.
 
@@ -55,7 +54,4 @@ def time_range(
     exact = date.between(F.lit(first), F.lit(last))
     if year_partition is not None:
         return F.col(year_partition).isin(years) & exact
-    if len(years) <= max_prefilter_years:
-        prefilter = reduce(lambda a, b: a | b, [F.col(date_text).endswith(y) for y in years])
-        return prefilter & exact
-    return exact
+    return reduce(or_, [F.col(date_text).endswith(y) for y in years]) & exact

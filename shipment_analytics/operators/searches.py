@@ -87,8 +87,8 @@ def search_histograms(rows: DataFrame, searches: DataFrame) -> DataFrame:
     )
     # Empty buckets for searches that keep them: the calendar between the
     # buckets holding the two range ends, generated per search.
-    first = bucket_start(local_date_of_instant(spark, F.col("range_from"), F.col("time_zone")), F.col("bucket"))
-    last = bucket_start(local_date_of_instant(spark, F.col("range_to"), F.col("time_zone")), F.col("bucket"))
+    first = bucket_start(local_date_of_instant(F.col("range_from"), F.col("time_zone")), F.col("bucket"))
+    last = bucket_start(local_date_of_instant(F.col("range_to"), F.col("time_zone")), F.col("bucket"))
     steps = F.when(
         F.col("bucket") == "month", F.sequence(first, last, F.expr("interval 1 month"))
     ).otherwise(F.sequence(first, last, F.expr("interval 1 day")))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.dates import utc_wall
 from ..session import session_conf
 from ..schema import INGEST_PART_COLUMNS, RECORD_SCHEMA
 
@@ -81,16 +82,9 @@ def schema_with(extra: Sequence[tuple[str, T.DataType]], base: T.StructType = RE
     return T.StructType(base.fields + [T.StructField(n, t, True) for n, t in extra])
 
 
-def utc_parts(spark: SparkSession, instant: Column) -> list[Column]:
+def utc_parts(instant: Column) -> list[Column]:
     """Year, month, day and hour (zero-padded text) of an instant in UTC."""
-    session_zone = spark.conf.get("spark.sql.session.timeZone")
-    wall = F.convert_timezone(F.lit(session_zone), F.lit("UTC"), instant.cast("timestamp_ntz"))
-    return [
-        F.date_format(wall, "yyyy"),
-        F.date_format(wall, "MM"),
-        F.date_format(wall, "dd"),
-        F.date_format(wall, "HH"),
-    ]
+    return [F.date_format(utc_wall(instant), part) for part in ("yyyy", "MM", "dd", "HH")]
 
 
 def with_ingestion_parts(df: DataFrame, landed_at: str = "landed_at") -> DataFrame:
@@ -99,7 +93,7 @@ def with_ingestion_parts(df: DataFrame, landed_at: str = "landed_at") -> DataFra
     Ingestion time comes from the landed file, not the clock, so reloading a
     file puts its rows back into the same partitions.
     """
-    parts = utc_parts(df.sparkSession, F.col(landed_at))
+    parts = utc_parts(F.col(landed_at))
     return df.select("*", *[p.alias(n) for p, n in zip(parts, INGEST_PART_COLUMNS)])
 
 

@@ -10,7 +10,7 @@ from ..functions.documents import encode_json
 from ..operators import delivery, marts, quality
 from ..operators.parse import parse_documents, parse_shipments
 from ..schema import DOCUMENT_COLUMNS, INGESTION_HOUR_KEYS
-from ..sinks import search_index, versions
+from ..sinks import search_index
 from ..sinks import warehouse as W
 from ..session import session_conf
 from ..sinks.files import write_json_lines
@@ -42,61 +42,43 @@ def _replace_partition(df: DataFrame, path: str, keys: list[str], fmt: str = "pa
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).format(fmt).save(path)
 
 
+#: Partition column that names the landed file a row came from, by a hash of its path.
+LANDED_FILE = "landedFile"
+
+
 # Incremental load -----------------------------------------------------------
 
-def incremental_load(
-    lines: DataFrame, warehouse: str, partial_marts: str, marts_root: str, checkpoint: str
-) -> None:
-    """Load each landed chunk into the ingestion-hour warehouse and refresh marts.
-
-    Per micro-batch ``b``:
-
-    1. the chunk's rows replace their ingestion-hour partitions of the
-       warehouse;
-    2. the chunk's own mart counts replace partition ``batch_id=b`` of a
-       partial-mart table;
-    3. unless version ``b`` of the marts already exists, it is written as
-       version ``b - 1`` plus batch ``b``'s counts (JSON lines, one folder
-       per mart), and becomes visible once complete.
-
-    Each step is a replace keyed by the batch, so a batch replayed after a
-    crash redoes its writes without counting anything twice, and the work
-    per batch grows with the batch and the mart size, never with the
-    stream's history. Late transaction dates load like any other.
-    ``current_marts`` reads the newest version.
+def incremental_load(lines: DataFrame, warehouse: str, mart_counts: str, checkpoint: str) -> None:
+    """Load landed files into the ingestion-hour warehouse and count them for the marts.
+
+    Both tables are also partitioned by the landed file, and a batch replaces
+    the partitions of its files: its rows in ``warehouse`` and its mart counts
+    in ``mart_counts``. A batch replayed after a crash, or files read again
+    with a new checkpoint, change nothing, and files that share an hour or a
+    chunk name stay apart. The work per batch grows with the batch alone.
+    Late transaction dates load like any other. ``current_marts`` sums the
+    counts.
     """
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        parsed = W.with_ingestion_parts(parse_shipments(batch, keep=("landed_at",))).drop("landed_at")
+        parsed = W.with_ingestion_parts(parse_shipments(batch, keep=("landed_at", LANDED_FILE))).drop("landed_at")
         parsed = parsed.persist()
         try:
-            W.write_partitioned(parsed, warehouse, INGESTION_HOUR_KEYS, replace_partitions=True)
-            counts = marts.all_marts(parsed.select(*_mart_inputs()), marts.WAREHOUSE_MARTS)
-            _replace_partition(counts.withColumn("batch_id", F.lit(batch_id)), partial_marts, ["batch_id"])
+            W.write_partitioned(parsed, warehouse, [*INGESTION_HOUR_KEYS, LANDED_FILE], replace_partitions=True)
+            counts = marts.all_marts(parsed.select(LANDED_FILE, *_mart_inputs()), marts.WAREHOUSE_MARTS, by=[LANDED_FILE])
+            _replace_partition(counts, mart_counts, [LANDED_FILE])
         finally:
             parsed.unpersist()
-        done = versions.latest_number(spark, marts_root)
-        if done is not None and done >= batch_id:
-            return
-        fresh = spark.read.parquet(partial_marts).where(F.col("batch_id") == batch_id).drop("batch_id")
-        if done is not None:
-            fresh = fresh.unionByName(_read_marts(spark, versions.numbered_version_path(marts_root, done)))
-        current = fresh.groupBy("mart", *marts.MART_KEY_COLUMNS).agg(F.sum("count").cast("bigint").alias("count"))
-        write_json_lines(
-            current.select(*marts.MART_UNION_COLUMNS), versions.numbered_version_path(marts_root, batch_id), partition_by=["mart"]
-        )
-
-    run_until_caught_up(lines.writeStream.foreachBatch(load_batch), checkpoint)
-
 
-def _read_marts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(marts.MART_UNION_SCHEMA).json(path).select(*marts.MART_UNION_COLUMNS)
+    keyed = lines.withColumn(LANDED_FILE, F.sha2(F.input_file_name(), 256))
+    run_until_caught_up(keyed.writeStream.foreachBatch(load_batch), checkpoint)
 
 
-def current_marts(spark: SparkSession, marts_root: str) -> DataFrame:
-    """The newest complete version of the incrementally refreshed marts."""
-    return _read_marts(spark, versions.latest_version(spark, marts_root))
+def current_marts(spark: SparkSession, mart_counts: str) -> DataFrame:
+    """The marts over every file loaded so far."""
+    counts = spark.read.parquet(mart_counts)
+    summed = counts.groupBy("mart", *marts.MART_KEY_COLUMNS).agg(F.sum("count").cast("bigint").alias("count"))
+    return summed.select(*marts.MART_UNION_COLUMNS)
 
 
 def _mart_inputs() -> list[str]:
@@ -222,7 +204,7 @@ def delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
 # Delivery monitoring ------------------------------------------------------------
 
 def delivery_status_windows(
-    outcomes: DataFrame, log_path: str, checkpoint: str, minutes: int = 10, max_lateness: str | None = None
+    outcomes: DataFrame, log_path: str, checkpoint: str, minutes: int = 10
 ) -> None:
     """Outcome counts per status in ten-minute windows of send time, as they stream in.
 
@@ -231,16 +213,10 @@ def delivery_status_windows(
     and each batch appends the windows it changed to a log partitioned by
     batch; ``window_counts`` keeps each window's latest count.
 
-    By default there is no watermark: a late outcome still counts, and the
-    state keeps every outcome id seen. ``max_lateness`` (for example
-    ``"2 days"``) bounds that state for deployments that accept it:
-    outcomes sent longer ago than that, relative to the newest one seen,
-    are then ignored, and older ids and windows leave the state.
+    There is no watermark: a late outcome still counts, and the state keeps
+    every outcome id seen.
     """
-    if max_lateness:
-        distinct = outcomes.withWatermark("sent_at", max_lateness).dropDuplicatesWithinWatermark(["outcome_id"])
-    else:
-        distinct = outcomes.dropDuplicates(["outcome_id"])
+    distinct = outcomes.dropDuplicates(["outcome_id"])
     counts = (
         distinct
         .groupBy(F.window("sent_at", f"{minutes} minutes").alias("_w"), "status")
