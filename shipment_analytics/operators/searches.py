@@ -23,7 +23,6 @@ from ..functions.dates import (
     strict_date,
     utc_midnight,
 )
-from .sizing import broadcast_if_small
 
 
 def daily_counts(rows: DataFrame) -> DataFrame:
@@ -41,14 +40,18 @@ def row_searches(searches: DataFrame) -> DataFrame:
 
 
 def match(counts: DataFrame, searches: DataFrame) -> DataFrame:
-    """Pair each search with the day counts it matches."""
-    s, _ = broadcast_if_small(searches.alias("s"))
-    condition = (
-        (F.col("s.drug").isNull() | (F.col("c.drugName") == F.col("s.drug")))
-        & (F.col("s.city").isNull() | (F.col("c.buyerCity") == F.col("s.city")))
-        & utc_midnight(F.col("c._date")).between(F.col("s.range_from"), F.col("s.range_to"))
+    """Pair each search with the day counts it matches.
+
+    A search may leave its drug, its city or both open. Each count is offered
+    under all four combinations, so that the join is one of equal keys.
+    """
+    drug, city, none = F.col("drugName"), F.col("buyerCity"), F.lit(None).cast("string")
+    keys = [F.array(d, c) for d in (drug, none) for c in (city, none)]
+    offered = counts.withColumn("_key", F.explode(F.array_distinct(F.array(*keys))))
+    condition = (F.col("c._key") == F.array("s.drug", "s.city")) & utc_midnight(F.col("c._date")).between(
+        F.col("s.range_from"), F.col("s.range_to")
     )
-    return counts.alias("c").join(s, condition, "inner")
+    return offered.alias("c").join(searches.alias("s"), condition, "inner")
 
 
 def search_hits(rows: DataFrame, searches: DataFrame) -> DataFrame:
@@ -70,7 +73,6 @@ def search_histograms(rows: DataFrame, searches: DataFrame) -> DataFrame:
     A search with ``min_doc_count`` 0 lists every bucket from the one holding
     ``range_from`` to the one holding ``range_to``, empty ones with 0.
     """
-    spark = rows.sparkSession
     wanted = row_searches(searches).select("search_id", "drug", "city", "range_from", "range_to", "bucket", "time_zone", "min_doc_count")
     matched = match(daily_counts(rows), wanted)
     zone, unit = F.col("s.time_zone"), F.col("s.bucket")
@@ -93,7 +95,7 @@ def search_histograms(rows: DataFrame, searches: DataFrame) -> DataFrame:
         F.col("bucket") == "month", F.sequence(first, last, F.expr("interval 1 month"))
     ).otherwise(F.sequence(first, last, F.expr("interval 1 day")))
     calendar = (
-        wanted.where(F.col("min_doc_count") <= 0)
+        wanted.where((F.col("min_doc_count") <= 0) & (first <= last))
         .select("search_id", "time_zone", F.explode(steps).alias("_start"))
         .select(
             "search_id",

@@ -139,7 +139,6 @@ def top_cities_per_month(rows: DataFrame, size: int = 20) -> DataFrame:
 
 
 def ingestion_lag_report(rows: DataFrame, days: int = 365) -> DataFrame:
-    spark = rows.sparkSession
     dated = rows.select(
         utc_date(F.col("ingestedAt")).alias("ingest_date"), strict_date(F.col("transactionDate")).alias("_date")
     )

@@ -74,7 +74,7 @@ def test_range_filter_reaches_the_scan(spark, sf001):
 def test_saved_searches_read_shipments_once(spark, sf001):
     plan = explain(searches.run_saved_searches(spark, sf001))
     assert plan.count("shipments.parquet") == 1
-    assert "BroadcastNestedLoopJoin" in plan and "CartesianProduct" not in plan
+    assert "NestedLoop" not in plan and "CartesianProduct" not in plan
 
 
 def test_instant_range_rounds_to_whole_utc_days(spark):
@@ -93,3 +93,16 @@ def test_instant_range_rounds_to_whole_utc_days(spark):
     assert sorted(r[0] for r in inside.collect()) == ["01012007", "12312007"]
     empty = rows.where(filters.time_range("transactionDate", "2007-01-01T01:00:00Z", "2007-01-01T22:00:00Z"))
     assert empty.count() == 0
+
+
+def test_inverted_range_has_no_buckets_and_the_join_uses_keys(spark, sf0001, capsys):
+    from pyspark.sql import functions as F
+
+    from shipment_analytics.operators.searches import search_histograms
+    from shipment_analytics.sources.tables import saved_searches, shipments
+
+    searches = saved_searches(spark, sf0001).where("target = 'rows'").withColumn("min_doc_count", F.lit(0))
+    inverted = searches.withColumn("range_from", F.col("range_to") + F.expr("interval 90 days"))
+    assert search_histograms(shipments(spark, sf0001), inverted).count() == 0
+    search_histograms(shipments(spark, sf0001), searches).explain()
+    assert "NestedLoop" not in capsys.readouterr().out
