@@ -65,7 +65,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         if end - start >= width:
             yield np.unique(rolled[start : end - width + 1])
         elif end > start:
-            yield np.array([np.sum(hashes[start:end] * _MIX[: end - start]) + _MIX[width + end - start]], np.uint64)
+            yield np.sum(hashes[start:end] * _MIX[: end - start], keepdims=True) + _MIX[[width + end - start]]
         else:
             yield np.zeros(0, np.uint64)
 
