@@ -71,15 +71,17 @@ class EliasFano:
             part = values[at : at + 100_000]
             heads = (part >> self.shift).astype(np.int64)
             low = (part & np.uint64((1 << int(self.shift)) - 1)).astype(self.low.dtype)
-            place = np.where(heads > 0, self._zero(np.maximum(heads - 1, 0)) - heads + 1, 0)
-            end = self._zero(heads) - heads
-            open_ = np.flatnonzero(place < end)
-            while len(open_):
-                same = self.low[place[open_]] == low[open_]
-                found[at + open_[same]] = place[open_[same]]
-                open_ = open_[~same]
-                place[open_] += 1
-                open_ = open_[place[open_] < end[open_]]
+            # The ones after a head's zero are its entries, up to the next zero.
+            bit = np.where(heads > 0, self._zero(np.maximum(heads - 1, 0)) + 1, 0)
+            place, left = bit - heads, np.arange(len(part))
+            while len(left):
+                at_bit = bit[left]
+                left = left[(self.high[at_bit >> 6] >> (at_bit & 63).astype(np.uint64)) & np.uint64(1) == 1]
+                same = self.low[place[left]] == low[left]
+                found[at + left[same]] = place[left[same]]
+                left = left[~same]
+                place[left] += 1
+                bit[left] += 1
         return found
 
 
