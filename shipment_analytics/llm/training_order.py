@@ -12,6 +12,7 @@ import hashlib
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ from shipment_analytics.sources.tables import read_table
 
 #: Encoded pieces remembered for the next batches.
 _REMEMBERED = 400_000
+#: Text bytes tokenised at once.
+_TEXT_BYTES = 6 << 20
 
 
 @dataclass(frozen=True)
@@ -65,24 +68,46 @@ def feistel_slots(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
     return values.astype(np.int64)
 
 
-class _Tokens:
-    """Tokenises batches, each distinct piece once, and cuts the stream into sequences."""
+class _Pieces:
+    """Tokenises each distinct piece once and remembers it for the next batches and tasks of the process."""
 
-    def __init__(self, ranks: bytes, layout: ShardLayout) -> None:
+    def __init__(self, ranks: bytes) -> None:
         self.library = tiktoken.Encoding("sequences", pat_str=PATTERN, mergeable_ranks=parse_ranks(ranks), special_tokens={})
-        self.layout, self.rest = layout, np.zeros(0, np.uint16)
         self.known: dict[str, bytes] = {}
 
-    def sequences(self, texts: pa.Array) -> np.ndarray:
-        """Full sequences after adding ``texts``, one per row."""
-        bounds, codes, pieces = cut_pieces(texts)
+    def encoded(self, pieces: pa.Array) -> list[bytes]:
+        """Token ids of two bytes for every piece."""
         names = pieces.to_pylist()
         if len(self.known) > _REMEMBERED:
             self.known = {}
         for piece in names:
             if piece not in self.known:
                 self.known[piece] = array("H", self.library.encode_ordinary(piece)).tobytes()
-        coded = [self.known[piece] for piece in names]
+        return [self.known[piece] for piece in names]
+
+
+@lru_cache(maxsize=1)
+def _pieces(ranks: bytes) -> _Pieces:
+    return _Pieces(ranks)
+
+
+def _count_tokens(texts: pa.Array, ranks: bytes) -> int:
+    """Tokens of all ``texts``, each with its end of text."""
+    _, codes, pieces = cut_pieces(texts)
+    lengths = np.array([len(ids) // 2 for ids in _pieces(ranks).encoded(pieces)], np.int64)
+    return int(lengths[codes].sum()) + len(texts)
+
+
+class _Tokens:
+    """Joins the tokens of batches and cuts the stream into sequences."""
+
+    def __init__(self, ranks: bytes, layout: ShardLayout) -> None:
+        self.ranks, self.layout, self.rest = ranks, layout, np.zeros(0, np.uint16)
+
+    def sequences(self, texts: pa.Array) -> np.ndarray:
+        """Full sequences after adding ``texts``, one per row."""
+        bounds, codes, pieces = cut_pieces(texts)
+        coded = _pieces(self.ranks).encoded(pieces)
         offsets, data = string_buffers(pa.array(coded, pa.large_binary()).take(pa.array(codes, pa.int64())))
         ends = offsets[bounds[1:]] // 2
         stream = np.concatenate([self.rest, np.insert(np.frombuffer(data, np.uint16), ends, self.layout.end_of_text)])
@@ -99,7 +124,7 @@ class _Tokens:
 def _all_sequences(batches: Iterator[pa.RecordBatch], ranks: bytes, layout: ShardLayout) -> Iterator[np.ndarray]:
     tokens = _Tokens(ranks, layout)
     for whole in batches:
-        for batch in slices(whole, "text", 6 << 20):
+        for batch in slices(whole, "text", _TEXT_BYTES):
             yield tokens.sequences(batch.column("text"))
     yield tokens.last()
 
@@ -119,7 +144,8 @@ def write_shards(documents: DataFrame, folder: str, ranks: bytes, layout: ShardL
     texts = documents.select("text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(len(s) for s in _all_sequences(batches, ranks, layout))
+        tokens = sum(_count_tokens(batch.column("text"), ranks) for whole in batches for batch in slices(whole, "text", _TEXT_BYTES))
+        total = -(-tokens // layout.length)
         yield pa.record_batch({"part": pa.array([TaskContext.get().partitionId()], pa.int32()), "n": pa.array([total], pa.int64())})
 
     counts = {r.part: r.n for r in texts.mapInArrow(count, "part int, n long").collect()}
