@@ -2,8 +2,9 @@
 
 A mart file holds one JSON object per line with the group keys and a
 ``count``; keys whose value is NULL are left out. A line can be served when
-it is a JSON object with a calendar-valid ``MMddyyyy`` date and a
-non-negative integer count.
+it is a JSON object and nothing else, with a calendar-valid ``MMddyyyy``
+string as date and a non-negative integer count. An object that names a key
+twice counts as malformed.
 """
 
 from __future__ import annotations
@@ -24,11 +25,21 @@ MART_INDEX = {"day": "shipments_day", "month": "shipments_month", "city": "shipm
 BULK_ACTION = '{"index":{}}'
 
 
+def _type(path: str) -> Column:
+    """The JSON type found at ``path`` of the parsed line."""
+    return F.schema_of_variant(F.try_variant_get("_line", path, "variant"))
+
+
 def _fields(lines: DataFrame) -> DataFrame:
     """Parse once: the keys as text, the count as an integer (NULL if not one)."""
-    return lines.select(
-        "*",
-        F.json_object_keys("value").isNotNull().alias("_object"),
+    # Parsers stop after the first value. Text after it can continue an array
+    # or an object, but never both, so a line that fits into both is one value.
+    in_array = F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"line":'), "value", F.lit("}")))
+    return lines.select("*", in_array.isNotNull().alias("_single"), in_object.alias("_line")).select(
+        *lines.columns,
+        (F.col("_single") & _type("$.line").startswith("OBJECT")).alias("_object"),
+        (_type("$.line.transactionDate") == "STRING").alias("_date_is_text"),
         F.from_json("value", _KEYS_SCHEMA).alias("_k"),
         F.from_json("value", "count bigint").getField("count").alias("_count"),
     )
@@ -37,8 +48,8 @@ def _fields(lines: DataFrame) -> DataFrame:
 def reject_reason(parsed: DataFrame) -> Column:
     date = F.col("_k.transactionDate")
     return (
-        F.when(~F.col("_object"), F.lit("malformed"))
-        .when(strict_date(date).isNull(), F.lit("bad_date"))
+        F.when(~F.coalesce("_object", F.lit(False)), F.lit("malformed"))
+        .when(~F.coalesce("_date_is_text", F.lit(False)) | strict_date(date).isNull(), F.lit("bad_date"))
         .when(F.col("_count").isNull() | (F.col("_count") < 0), F.lit("bad_count"))
     )
 
@@ -85,24 +96,29 @@ def merge_mart_runs(lines: DataFrame) -> DataFrame:
     return merged.select(*[F.col(c) if c in MERGE_KEY else F.col(f"_row.{c}").alias(c) for c in TYPED_COLUMNS])
 
 
-def upsert_current(current: DataFrame, new_lines: DataFrame) -> DataFrame:
+def upsert_current(current: DataFrame | None, new_lines: DataFrame) -> DataFrame:
     """The current mart after applying newly written lines.
 
-    ``current`` is an earlier result of ``merge_mart_runs`` kept with its
-    ``written_at``; merging is associative, so replaying a run that was
-    already merged changes nothing.
+    ``current`` is an earlier result of this function, or None at the start.
+    Merging is associative, so replaying a run that was already merged
+    changes nothing.
     """
-    fresh = conform_mart_lines(new_lines, keep=("written_at",))
-    both = current.select(*TYPED_COLUMNS, "written_at").unionByName(fresh.select(*TYPED_COLUMNS, "written_at"))
+    both = conform_mart_lines(new_lines, keep=("written_at",))
+    if current is not None:
+        both = current.select(*both.columns).unionByName(both)
     payload = F.struct(*[c for c in TYPED_COLUMNS if c not in MERGE_KEY], "written_at")
     merged = both.groupBy(*MERGE_KEY).agg(F.max_by(payload, F.struct("written_at", "run_id")).alias("_row"))
     return merged.select(*[F.col(c) if c in MERGE_KEY else F.col(f"_row.{c}").alias(c) for c in TYPED_COLUMNS + ["written_at"]])
 
 
 def bulk_documents(lines: DataFrame) -> DataFrame:
-    """Accepted lines as bulk requests: target index, action and document."""
+    """Accepted lines as bulk requests: target index, action and document.
+
+    In valid JSON, line breaks stand only between tokens. They become spaces,
+    so that each document fills one line of the request.
+    """
     index = F.element_at(F.create_map(*[F.lit(x) for kv in MART_INDEX.items() for x in kv]), F.col("mart"))
-    return accepted(lines).select("run_id", index.alias("target_index"), F.lit(BULK_ACTION).alias("action"), F.col("value").alias("document"))
+    return accepted(lines).select("run_id", index.alias("target_index"), F.lit(BULK_ACTION).alias("action"), F.translate("value", "\r\n", "  ").alias("document"))
 
 
 def bulk_body(documents: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.documents import encode_json
-from ..operators import delivery, serving
+from ..operators import serving
 from ..schema import DOCUMENT_COLUMNS
 from ..session import work_folder
 from ..sinks import search_index
@@ -42,28 +42,33 @@ def export_documents_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_documents_into(shipments(spark, data_dir), work_folder(spark, "documents"))
 
 
-def publish_rows(rows: DataFrame, transport, outcomes_path: str, batch_size: int = 500) -> DataFrame:
-    """Send every serving row as a document and record each outcome once.
+def index_documents(rows: DataFrame) -> DataFrame:
+    """Every serving row as ``(doc_id, document)``.
 
     A document's id hashes its content together with the row's position
     in its input partition: repeated identical rows stay separate
-    documents, and a retried task, reading the same split, sends the same
+    documents, and a retried task, reading the same split, gives the same
     ids again instead of new ones.
     """
     table, _ = serving.conform_documents(rows)
-    docs = table.select(encode_json(DOCUMENT_COLUMNS).alias("document")).withColumn(
-        "doc_id", F.sha2(F.concat_ws("#", F.col("document"), F.monotonically_increasing_id().cast("string")), 256)
+    return table.select(encode_json(DOCUMENT_COLUMNS).alias("document")).select(
+        F.sha2(F.concat_ws("#", F.col("document"), F.monotonically_increasing_id().cast("string")), 256).alias("doc_id"), "document"
     )
-    return search_index.record_outcomes(search_index.send_documents(docs, transport, batch_size), outcomes_path)
+
+
+def publish_rows(rows: DataFrame, transport, outcomes_path: str, batch_size: int = 500) -> DataFrame:
+    """Send every serving row as a document and record each outcome once."""
+    return search_index.record_outcomes(search_index.send_documents(index_documents(rows), transport, batch_size), outcomes_path)
 
 
 def publish_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send every serving row to the row index (here a folder transport) and
-    report the recorded outcomes per status."""
-    folder = work_folder(spark, "publish-documents")
-    transport = search_index.FolderTransport(f"{folder}/index", "shipments")
-    outcomes = publish_rows(shipments(spark, data_dir), transport, f"{folder}/outcomes")
-    return delivery.delivery_report(outcomes.withColumnRenamed("doc_id", "line_id"))
+    """Every serving row written as bulk request files for the row index.
+
+    Returns each request file with its number of documents. Any storage
+    that Spark writes to will do. To send the documents and record what the
+    index answers, call ``publish_rows`` with a transport.
+    """
+    return search_index.write_bulk_requests(index_documents(shipments(spark, data_dir)), work_folder(spark, "bulk-requests"))
 
 
 def register_warehouse(rows: DataFrame, name: str = "shipments") -> str:
@@ -130,4 +135,4 @@ def _reset_row_index_sql() -> str:
 
 
 RESET_ROW_INDEX_SQL = _reset_row_index_sql()
-COMPACT_WAREHOUSE_SQL = "SELECT * REPLACE (nullif(drugName, '') AS drugName, nullif(transactionYear, '') AS transactionYear, nullif(transactionMonth, '') AS transactionMonth, nullif(transactionDay, '') AS transactionDay) FROM shipments"
+COMPACT_WAREHOUSE_SQL = "SELECT * FROM shipments"

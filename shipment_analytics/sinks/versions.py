@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.sizing import broadcast_if_small
 from ..session import session_conf
-from .warehouse import KEEP_WRITE_PARALLELISM, ORC_COMPRESSION_CHUNK_BYTES
+from .warehouse import KEEP_WRITE_PARALLELISM, ORC_COMPRESSION_CHUNK_BYTES, mark_empty_keys, restore_empty_keys
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -82,7 +81,8 @@ def compact(
     hot partition is split over several tasks instead of one. The row
     counts per partition come from a first, cheap aggregation over the
     partition columns only. Rows are spread by a hash of all their
-    columns, so a retried task writes the same rows. Returns the new
+    columns, so a retried task writes the same rows. Read the table with
+    ``read_latest``, which tells empty keys from NULL. Returns the new
     version's path, visible to readers once its write has committed.
     """
     spark = rows.sparkSession
@@ -91,19 +91,20 @@ def compact(
         *[F.col(k).alias(renamed[k]) for k in keys],
         F.least(F.greatest(F.ceil(F.col("_rows") / rows_per_file), F.lit(1)), F.lit(max_files_per_partition)).alias("_files"),
     )
-    stats, _ = broadcast_if_small(stats)
     condition = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys]
     joined = rows.join(stats, condition, "inner").drop(*renamed.values())
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.col("_files"))
     spread = joined.repartition(*[F.col(k) for k in keys], salt.alias("_salt")).drop("_files")
     target = new_version_path(root)
     with session_conf(spark, KEEP_WRITE_PARALLELISM):
-        writer = spread.write.partitionBy(*keys).format(fmt).option("compression", compression)
+        writer = mark_empty_keys(spread, keys).write.partitionBy(*keys).format(fmt).option("compression", compression)
         if fmt == "orc":
             writer = writer.option("orc.compress.size", ORC_COMPRESSION_CHUNK_BYTES)
         writer.save(target)
     return target
 
 
-def read_latest(spark: SparkSession, root: str, schema: T.StructType, fmt: str = "orc") -> DataFrame:
-    return spark.read.schema(schema).format(fmt).load(latest_version(spark, root)).select(*schema.fieldNames())
+def read_latest(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], fmt: str = "orc") -> DataFrame:
+    """The newest complete version of a table that ``compact`` wrote with ``keys``."""
+    rows = spark.read.schema(schema).format(fmt).load(latest_version(spark, root)).select(*schema.fieldNames())
+    return restore_empty_keys(rows, keys)

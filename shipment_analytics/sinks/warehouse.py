@@ -66,8 +66,6 @@ def write_partitioned(
         writer.save(path)
 
 
-
-
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "orc") -> DataFrame:
     """Read a partitioned table with its declared schema.
 
@@ -78,6 +76,21 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, fmt:
     return spark.read.schema(schema).format(fmt).load(path).select(*schema.fieldNames())
 
 
+def mark_empty_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Make empty-string partition values storable: Spark's folders cannot tell ``''`` from NULL.
+
+    An empty value becomes ``~``, and a value that starts with ``~`` gets
+    another one in front, so ``restore_empty_keys`` gives back every value.
+    """
+    marked = {k: F.when((F.col(k) == "") | F.col(k).startswith("~"), F.concat(F.lit("~"), k)).otherwise(F.col(k)) for k in keys}
+    return df.withColumns(marked)
+
+
+def restore_empty_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Undo ``mark_empty_keys``. Filters on the keys still prune partitions."""
+    return df.withColumns({k: F.when(F.col(k).startswith("~"), F.expr(f"substring(`{k}`, 2)")).otherwise(F.col(k)) for k in keys})
+
+
 def schema_with(extra: Sequence[tuple[str, T.DataType]], base: T.StructType = RECORD_SCHEMA) -> T.StructType:
     return T.StructType(base.fields + [T.StructField(n, t, True) for n, t in extra])
 

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from shipment_analytics.operators import serving
 from shipment_analytics.plans import exports
-from shipment_analytics.plans.loads import _parse_sql
 from shipment_analytics.schema import DOCUMENT_COLUMNS, TRANSACTION_DAY_KEYS, WAREHOUSE_SCHEMA
-from shipment_analytics.sinks import search_index, versions
-from shipment_analytics.sinks.warehouse import read_partitioned
+from shipment_analytics.sinks import versions
+from tests.folder_transport import FolderTransport
 from tests.oracle import assert_same, duck, spark_rows
 
 
@@ -40,7 +39,7 @@ def test_exported_documents_parse_to_rows(spark, odd, scratch):
 
 def test_published_outcomes_written_once(spark, sf0001, scratch):
     rows = spark.read.parquet(f"{sf0001}/shipments.parquet")
-    transport = search_index.FolderTransport(os.path.join(scratch, "index"), "shipments")
+    transport = FolderTransport(os.path.join(scratch, "index"), "shipments")
     outcomes = exports.publish_rows(rows, transport, os.path.join(scratch, "outcomes"), batch_size=100)
     served, _ = serving.conform_documents(rows)
     assert outcomes.count() == served.count() == outcomes.count()
@@ -54,7 +53,7 @@ def test_published_outcomes_written_once(spark, sf0001, scratch):
 
 def test_folder_transport_rejects_non_objects(scratch):
     # A made-up document that is not a JSON object.
-    got = search_index.FolderTransport(scratch, "i").send(["a", "b"], ['{"x": 1}', "[1]"])
+    got = FolderTransport(scratch, "i").send(["a", "b"], ['{"x": 1}', "[1]"])
     assert [s for s, _ in got] == [201, 400]
 
 
@@ -75,12 +74,12 @@ def test_rechunk_laws(spark, sf0001, scratch):
 
 def test_compaction_keeps_rows_and_bounds_files(spark, odd, scratch):
     rows = spark.read.parquet(f"{odd}/shipments.parquet")
-    source = os.path.join(scratch, "source")
-    rows.repartition(4).write.partitionBy(*TRANSACTION_DAY_KEYS).orc(source)
-    before = read_partitioned(spark, source, WAREHOUSE_SCHEMA)
+    made_up = rows.limit(3).withColumn("transactionYear", F.lit("~")).withColumn("drugName", F.lit("~~x"))
+    before = rows.unionByName(made_up).select(*WAREHOUSE_SCHEMA.fieldNames())
+    assert before.where("transactionYear = ''").count() > 0
     root = os.path.join(scratch, "table")
     path = versions.compact(before, root, TRANSACTION_DAY_KEYS, rows_per_file=40, max_files_per_partition=2)
-    after = versions.read_latest(spark, root, WAREHOUSE_SCHEMA)
+    after = versions.read_latest(spark, root, WAREHOUSE_SCHEMA, TRANSACTION_DAY_KEYS)
     assert sorted(spark_rows(after), key=repr) == sorted(spark_rows(before), key=repr)
     local = path[len("file:"):] if path.startswith("file:") else path
     for folder, _, files in os.walk(local):
@@ -88,8 +87,10 @@ def test_compaction_keeps_rows_and_bounds_files(spark, odd, scratch):
     assert versions.committed_versions(spark, root) == [os.path.basename(path)]
 
 
-def test_parse_sql_is_shared_by_loads():
-    assert "string_split" in _parse_sql("shipment_lines", [])
+def test_bulk_requests_hold_every_document(spark, odd):
+    requests = exports.publish_documents(spark, odd)
+    served, _ = serving.conform_documents(spark.read.parquet(f"{odd}/shipments.parquet"))
+    assert requests.agg(F.sum("documents")).first()[0] == served.count()
 
 
 def test_non_finite_measures_become_null(spark):

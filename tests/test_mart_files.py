@@ -46,14 +46,47 @@ def test_reasons_in_order(spark):
     assert got == ["malformed", "malformed", "bad_date", "bad_count", "bad_count"]
 
 
-def test_latest_run_wins_and_replay_changes_nothing(spark):
+GOOD = '{"transactionDate":"02282007","count":1}'
+
+
+@pytest.mark.parametrize(
+    "value, reason",
+    [
+        # Mart lines made up for the test.
+        (GOOD, None),
+        (f" {GOOD}\n", None),
+        (GOOD + "junk", "malformed"),
+        (GOOD + GOOD, "malformed"),
+        (GOOD + "," + GOOD, "malformed"),
+        (GOOD + "] junk", "malformed"),
+        (GOOD + "} junk", "malformed"),
+        (GOOD.replace('"', "'"), "malformed"),
+        ("", "malformed"),
+        (None, "malformed"),
+        ("null", "malformed"),
+        ('{"transactionDate":12282007,"count":1}', "bad_date"),
+        ('{"transactionDate":null,"count":1}', "bad_date"),
+    ],
+)
+def test_only_whole_json_objects_pass(spark, value, reason):
+    rows = spark.createDataFrame([(1, "day", dt.datetime(2020, 5, 1), value)], SCHEMA)
+    assert [r.reason for r in mart_files.mart_line_rejects(rows).collect()] == [reason][: reason is not None]
+
+
+def test_a_document_fills_one_line(spark):
+    rows = spark.createDataFrame([(1, "day", dt.datetime(2020, 5, 1), GOOD.replace(",", ",\n"))], SCHEMA)
+    document = mart_files.bulk_documents(rows).first().document
+    assert "\n" not in document and json.loads(document) == json.loads(GOOD)
+
+
+def test_latest_run_wins_and_replay_changes_nothing(spark, scratch):
     runs = spark.createDataFrame([_line(1, 1, 5), _line(2, 2, 7), _line(3, 2, 9), _line(1, 1, 4, date="01032007")], SCHEMA)
     merged = mart_files.merge_mart_runs(runs)
     got = {(str(r.transactionDate), r.run_id, r["count"]) for r in merged.collect()}
     assert got == {("2007-01-02", 3, 9), ("2007-01-03", 1, 4)}
-    current = mart_files.upsert_current(merged.withColumn("written_at", mart_files.F.lit(dt.datetime(2020, 5, 2))), runs)
-    again = {(str(r.transactionDate), r.run_id, r["count"]) for r in current.collect()}
-    assert again == got
+    for lines in (runs.where("run_id < 3"), runs.where("run_id = 3"), runs):
+        current = plans.merge_runs_into(lines, f"{scratch}/current")
+    assert {(str(r.transactionDate), r.run_id, r["count"]) for r in current.collect()} == got
 
 
 def test_index_definitions_declare_types():
