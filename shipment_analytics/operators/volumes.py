@@ -193,16 +193,18 @@ def _join_on_peers(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFr
 MAD_TO_SIGMA = 1.4826
 
 
-def order_anomaly_scores(rows: DataFrame, threshold: float = 3.5, accuracy: int = 10_000) -> DataFrame:
+def order_anomaly_scores(rows: DataFrame, threshold: float = 3.5, least_spread: float = 0.25, accuracy: int = 10_000) -> DataFrame:
     """How unusual each buyer-month's dosage units are against its peers.
 
     Peers are the buyers with the same business activity ordering the same
-    drug in the same month. The score is a robust z-score,
-    ``(units - peer median) / (1.4826 * peer MAD)``, where MAD is the median
-    absolute deviation from the peer median; it is NULL when the MAD is 0.
-    A buyer-month is flagged when its score exceeds ``threshold``. Medians
-    come from quantile sketches (rank error at most n / ``accuracy``), so a
-    peer group of any size is summarised in fixed memory.
+    drug in the same month. Volumes differ by factors rather than amounts, so
+    the score is a robust z-score of ``log(1 + units)``: the distance to the
+    peer median over 1.4826 times ``peer_mad``, the median absolute
+    deviation. The spread counts as ``least_spread`` at least, so peers that
+    all order alike still give a score. A buyer-month is flagged when its
+    score exceeds ``threshold``. Medians come from quantile sketches (rank
+    error at most n / ``accuracy``), so a peer group of any size is
+    summarised in fixed memory.
     """
     dated = with_valid_date(rows).where(F.col("buyerDEA").isNotNull() & F.col("drugName").isNotNull())
     monthly = dated.groupBy("buyerDEA", "buyerBusAct", "drugName", month_label(F.col("_date")).alias("month")).agg(units())
@@ -210,62 +212,44 @@ def order_anomaly_scores(rows: DataFrame, threshold: float = 3.5, accuracy: int
     centre = monthly.groupBy(*peers).agg(
         F.percentile_approx("units", 0.5, accuracy).alias("peer_median"), F.count(F.lit(1)).alias("peers")
     )
-    with_centre = _join_on_peers(monthly, centre, peers)
-    spread = (
-        with_centre.select(*peers, F.abs(F.col("units") - F.col("peer_median")).alias("_dev"))
-        .groupBy(*peers)
-        .agg(F.percentile_approx("_dev", 0.5, accuracy).alias("peer_mad"))
-    )
+    distance = F.log1p(F.greatest("units", F.lit(0.0))) - F.log1p(F.greatest("peer_median", F.lit(0.0)))
+    with_centre = _join_on_peers(monthly, centre, peers).withColumn("_distance", distance)
+    spread = with_centre.groupBy(*peers).agg(F.percentile_approx(F.abs("_distance"), 0.5, accuracy).alias("peer_mad"))
     scored = _join_on_peers(with_centre, spread, peers)
-    score = F.when(F.col("peer_mad") > 0, (F.col("units") - F.col("peer_median")) / (F.col("peer_mad") * MAD_TO_SIGMA))
-    return scored.withColumn("score", score).withColumn("flagged", F.coalesce(F.col("score") > threshold, F.lit(False)))
+    score = F.col("_distance") / F.greatest(F.col("peer_mad") * MAD_TO_SIGMA, F.lit(least_spread))
+    return scored.withColumn("score", score).withColumn("flagged", F.col("score") > threshold).drop("_distance")
 
 
 def monthly_units_forecast(rows: DataFrame, horizon: int = 3) -> DataFrame:
-    """Dosage units forecast for the ``horizon`` months after each series ends.
+    """Dosage units forecast for the ``horizon`` months after the data's last month.
 
-    A series is a (drugName, buyerState) pair's monthly units from its
-    first to its last month with shipments, months without shipments
-    counting 0. The forecast extends the series' least-squares linear
-    trend, computed from five sums per series (partial aggregation, no
-    per-series collection), and is never below 0.
+    A series is a (drugName, buyerState) pair's monthly units from its first
+    month to the last month of the whole table, months without shipments
+    counting 0. The forecast extends the series' least-squares linear trend
+    and is never below 0. Empty months add nothing to the sums that the trend
+    needs, so one aggregation over the shipments is enough.
     """
-    dated = with_valid_date(rows)
-    monthly = dated.groupBy("drugName", "buyerState", month_index(F.col("_date")).alias("t")).agg(units())
-    spans = monthly.groupBy("drugName", "buyerState").agg(F.min("t").alias("_first"), F.max("t").alias("_last"))
-    calendar = spans.select("drugName", "buyerState", "_first", "_last", F.explode(F.sequence("_first", "_last")).alias("t"))
-    keys = ["drugName", "buyerState", "t"]
-    renamed = monthly.select(*[F.col(c).alias(f"_m_{c}") for c in keys], "units")
-    # Months are counted from each series' first month, which keeps the
-    # least-squares sums small and free of cancellation.
-    filled = calendar.join(renamed, [F.col(c).eqNullSafe(F.col(f"_m_{c}")) for c in keys], "left").select(
-        "drugName",
-        "buyerState",
-        "_first",
-        "_last",
-        (F.col("t") - F.col("_first")).alias("x"),
-        F.coalesce("units", F.lit(0.0)).alias("y"),
-    )
-    sums = filled.groupBy("drugName", "buyerState", "_first", "_last").agg(
-        F.count(F.lit(1)).cast("double").alias("n"),
-        F.sum("x").cast("double").alias("sx"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("x").cast("double") * F.col("x")).alias("sxx"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"),
-    )
-    denominator = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denominator != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denominator).otherwise(0.0)
-    fitted = sums.withColumn("trend_per_month", slope).withColumn(
-        "_intercept", (F.col("sy") - F.col("trend_per_month") * F.col("sx")) / F.col("n")
+    # Months are counted from January 2000, which keeps the sums small.
+    month = month_index(F.col("_date")) - 2000 * 12
+    amount = F.coalesce(F.col("dosageUnit"), F.lit(0.0))
+    series = with_valid_date(rows).groupBy("drugName", "buyerState").agg(
+        F.min(month).alias("_first"), F.max(month).alias("_end"), F.sum(amount).alias("sy"), F.sum(month * amount).alias("_sty")
+    )
+    n, sy = F.col("n"), F.col("sy")
+    mean_x = (n - 1) / 2
+    covariance = F.col("_sty") - F.col("_first") * sy - mean_x * sy
+    fitted = (
+        series.withColumn("_last", series.agg(F.max("_end")).scalar())
+        .withColumn("n", (F.col("_last") - F.col("_first") + 1).cast("double"))
+        .withColumn("trend_per_month", F.when(n > 1, covariance * 12 / (n * (n * n - 1))).otherwise(0.0))
     )
     ahead = fitted.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_step"))
-    target = F.col("_last") + F.col("_step")
-    offset = target - F.col("_first")
+    target = F.col("_last") + F.col("_step") + 2000 * 12
     return ahead.select(
         "drugName",
         "buyerState",
         F.format_string("%04d-%02d", F.floor(target / 12).cast("int"), (target % 12 + 1).cast("int")).alias("month"),
-        F.greatest(F.col("_intercept") + F.col("trend_per_month") * offset, F.lit(0.0)).alias("forecast_units"),
+        F.greatest(sy / n + F.col("trend_per_month") * (n - 1 + F.col("_step") - mean_x), F.lit(0.0)).alias("forecast_units"),
         "trend_per_month",
-        F.col("n").cast("bigint").alias("history_months"),
+        n.cast("bigint").alias("history_months"),
     )

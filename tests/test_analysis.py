@@ -56,6 +56,7 @@ def _lower_quantile(values, q):
 
 
 def test_anomaly_scores_match_brute_force(spark, odd):
+    import math
     from collections import defaultdict
 
     got = {(r.buyerDEA, r.buyerBusAct, r.drugName, r.month): r for r in analysis.order_anomaly_scores(spark, odd).collect()}
@@ -72,14 +73,12 @@ def test_anomaly_scores_match_brute_force(spark, odd):
     for b, act, drug, m, u in monthly:
         values = groups[(act, drug, m)]
         med = _lower_quantile(values, 0.5)
-        mad = _lower_quantile([abs(v - med) for v in values], 0.5)
+        distance = [math.log1p(max(v, 0)) - math.log1p(max(med, 0)) for v in values]
+        mad = _lower_quantile([abs(d) for d in distance], 0.5)
+        score = (math.log1p(max(u, 0)) - math.log1p(max(med, 0))) / max(1.4826 * mad, 0.25)
         row = got[(b, act, drug, m)]
-        assert row.peers == len(values) and row.peer_median == med and row.peer_mad == mad
-        if mad > 0:
-            assert abs(row.score - (u - med) / (1.4826 * mad)) < 1e-9
-            assert row.flagged == (row.score > 3.5)
-        else:
-            assert row.score is None and row.flagged is False
+        assert row.peers == len(values) and row.peer_median == med and abs(row.peer_mad - mad) < 1e-9
+        assert abs(row.score - score) < 1e-9 and row.flagged == (row.score > 3.5)
 
 
 def test_forecast_matches_least_squares(spark, odd):
@@ -98,8 +97,9 @@ def test_forecast_matches_least_squares(spark, odd):
     ).fetchall():
         series[(drug, state)][y * 12 + m - 1] = u
     assert set(got) == set(series)
+    last = max(t for points in series.values() for t in points)
     for key, points in series.items():
-        ts = list(range(min(points), max(points) + 1))
+        ts = list(range(min(points), last + 1))
         ys = [points.get(t, 0.0) for t in ts]
         slope, intercept = (np.polyfit(ts, ys, 1) if len(ts) > 1 else (0.0, ys[0]))
         assert len(got[key]) == 3
