@@ -5,8 +5,8 @@ itself (language, source, length). Over several rounds each labels unlabelled
 documents it is sure of for the other. Both are then calibrated on labelled
 rows they were not trained on, combined, and used to score every document.
 
-Training uses a bounded sample of the documents on the driver. Scoring is one
-pass over the table.
+Training uses two bounded samples on the driver, one of the documents with
+labels and one of those without. Scoring is one pass over the table.
 """
 
 from __future__ import annotations
@@ -22,15 +22,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shipment_analytics.llm.groups import stored
 from shipment_analytics.llm.words import PUNCTUATION, hash_words, slices, split_words, string_buffers
 from shipment_analytics.sources.tables import read_table
 
 
 @dataclass(frozen=True)
 class CoTraining:
-    """``sample_rows``: documents drawn for training, labelled or not (about as
-    many; all, if there are fewer). ``features``: most features of one view.
-    ``sure``: confidence from which a view labels documents for the other."""
+    """``sample_rows``: documents drawn for training from those with labels, and
+    as many again from those without (about as many; all, if there are fewer).
+    ``features``: most features of one view. ``sure``: confidence from which a
+    view labels documents for the other."""
 
     sample_rows: int = 20_000
     rounds: int = 3
@@ -198,19 +200,31 @@ def _sampled_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             yield pa.record_batch([*packed, batch.column("good")], ["text_features", "metadata_features", "good"])
 
 
+def _draw(documents: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` documents with ``labels(doc_id, good)`` and as many without.
+
+    Ids are drawn first. They are few, so the texts need no shuffle.
+    """
+    ids = stored(documents.groupBy("doc_id").agg(F.count("*").alias("copies")).join(labels, "doc_id", "left"), "document-labels")
+    labelled = F.col("good").isNotNull()
+    counts = ids.agg(F.sum(F.when(labelled, F.col("copies"))), F.sum(F.when(~labelled, F.col("copies")))).first()
+    shares = [min(1.0, rows / (count or 1)) for count in counts]
+    share = F.when(labelled, shares[0]).otherwise(shares[1])
+    drawn = ids.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)).select(F.col("doc_id").alias("drawn_id"), "good")
+    found = documents.select("doc_id", *_columns(documents)).join(F.broadcast(drawn), F.col("doc_id").eqNullSafe(F.col("drawn_id")))
+    return found.select("text", "lang", "source", "n_chars", "good")
+
+
 def fit_quality_model(documents: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> QualityModel:
-    """Co-train on a sample of ``documents`` with ``labels(doc_id, quality, toxic)``.
+    """Co-train on samples of ``documents`` with and without ``labels(doc_id, quality, toxic)``.
 
     A document is good if its quality is 1 and it is not toxic; labels without
     quality are ignored, and repeated ones count by their worst. With labels
     of one class only, or none, every document gets that class's share.
     """
-    share = min(1.0, settings.sample_rows / max(1, documents.count()))
-    drawn = documents.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     good = ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) != 1)).cast("int")
     worst = labels.filter("quality is not null").groupBy("doc_id").agg(F.min(good).alias("good"))
-    drawn = drawn.select("doc_id", *_columns(documents)).join(worst, "doc_id", "left").select("text", "lang", "source", "n_chars", "good")
-    sample = drawn.mapInArrow(_sampled_features, "text_features binary, metadata_features binary, good int").toArrow()
+    sample = _draw(documents, worst, settings.sample_rows).mapInArrow(_sampled_features, "text_features binary, metadata_features binary, good int").toArrow()
     views = []
     for name in ("text_features", "metadata_features"):
         offsets, data = string_buffers(sample.column(name).combine_chunks())
