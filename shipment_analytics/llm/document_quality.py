@@ -30,7 +30,7 @@ from shipment_analytics.sources.tables import read_table
 @dataclass(frozen=True)
 class CoTraining:
     """``sample_rows``: documents drawn for training from those with labels, and
-    as many again from those without (about as many; all, if there are fewer).
+    as many again from those without (a little less; all, if there are fewer).
     ``features``: most features of one view. ``sure``: confidence from which a
     view labels documents for the other."""
 
@@ -201,18 +201,23 @@ def _sampled_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _draw(documents: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
-    """About ``rows`` documents with ``labels(doc_id, good)`` and as many without.
+    """Up to ``rows`` documents with ``labels(doc_id, good)`` and as many without.
 
-    Ids are drawn first. They are few, so the texts need no shuffle.
+    Ids are drawn first. They are few, so the texts need no shuffle. An id on
+    several rows, or a missing one, is drawn by its number of rows, and then
+    only some of these rows are taken: every row has the same chance.
     """
     ids = stored(documents.groupBy("doc_id").agg(F.count("*").alias("copies")).join(labels, "doc_id", "left"), "document-labels")
     labelled = F.col("good").isNotNull()
     counts = ids.agg(F.sum(F.when(labelled, F.col("copies"))), F.sum(F.when(~labelled, F.col("copies")))).first()
-    shares = [min(1.0, rows / (count or 1)) for count in counts]
+    # Four standard deviations below the bound, so that chance does not exceed it.
+    aim = max(1.0, rows - 4 * rows**0.5)
+    shares = [1.0 if (count or 0) <= rows else aim / count for count in counts]
     share = F.when(labelled, shares[0]).otherwise(shares[1])
-    drawn = ids.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)).select(F.col("doc_id").alias("drawn_id"), "good")
+    drawn = ids.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * F.col("copies") * (1 << 30))
+    drawn = drawn.select(F.col("doc_id").alias("drawn_id"), "good", F.greatest(share, 1 / F.col("copies")).alias("part"))
     found = documents.select("doc_id", *_columns(documents)).join(F.broadcast(drawn), F.col("doc_id").eqNullSafe(F.col("drawn_id")))
-    return found.select("text", "lang", "source", "n_chars", "good")
+    return found.filter(F.rand(0) < F.col("part")).select("text", "lang", "source", "n_chars", "good")
 
 
 def fit_quality_model(documents: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> QualityModel:
