@@ -3,8 +3,9 @@
 Reputation is the share of a host's labelled pages that turned out bad. Few
 labels say little, so each host is shrunk towards its registered domain, each
 domain towards its suffix, and each suffix towards all pages, through
-beta-binomial priors whose strength is estimated from the data. A host is
-blocked when even the lower bound of its posterior is above the limit.
+beta-binomial priors whose strength is estimated from the data. A host without
+labels has the rate of its domain, else of its suffix, else of all pages. A
+host is blocked when even the lower bound of its posterior is above the limit.
 """
 
 from __future__ import annotations
@@ -62,14 +63,14 @@ def matching_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
 
 
 def host_reputation(outcomes: DataFrame, deviations: float = 1.64) -> DataFrame:
-    """``host, n, bad_rate, bad_bound`` from ``outcomes(host, bad)``.
+    """``host, n, bad_rate, bad_bound`` from ``outcomes(host, bad)``, for every host in it.
 
     ``bad_bound`` is the posterior mean less ``deviations`` standard
-    deviations. Rows without an outcome are ignored. The registered domain is
-    the last two labels of a host, and the suffix the last one.
+    deviations. Rows without an outcome only name their host; ``n`` counts the
+    others. The registered domain is the last two labels of a host, and the
+    suffix the last one.
     """
-    labelled = outcomes.filter("bad is not null")
-    hosts = labelled.groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("bad").cast("int")).alias("x"))
+    hosts = outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum(F.col("bad").cast("int")), F.lit(0)).alias("x"))
     hosts = hosts.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1))
     hosts = stored(hosts, "host-outcomes")
     total = hosts.agg(F.sum("n"), F.sum("x")).first()
@@ -78,7 +79,7 @@ def host_reputation(outcomes: DataFrame, deviations: float = 1.64) -> DataFrame:
         keys = list(_LEVELS[: number + 1])
         groups = hosts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("x").alias("x"))
         if prior is None:
-            groups = groups.withColumn("mean", F.lit(((total[1] or 0) + 1) / ((total[0] or 0) + 2)))
+            groups = groups.withColumn("mean", F.lit(((total[1] or 0) + 1) / ((total[0] or 0) + 2))).withColumn("doubt", F.lit(1 / ((total[0] or 0) + 3)))
         else:
             groups = groups.join(prior, keys[:-1])
         spread = F.col("mean") * (1 - F.col("mean"))
@@ -89,9 +90,11 @@ def host_reputation(outcomes: DataFrame, deviations: float = 1.64) -> DataFrame:
         correlation = min(0.999, max(1e-4, sums[0] / sums[1])) if sums[1] else 0.5
         strength = 1 / correlation - 1
         groups = groups.withColumn("mean", (F.col("x") + strength * F.col("mean")) / (F.col("n") + strength))
-        groups = groups.withColumn("weight", F.col("n") + F.lit(strength))
-        prior = groups.select(*keys, "mean")
-    deviation = F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("weight") + 1))
+        # The posterior variance as a part of mean * (1 - mean). Without labels, the doubt about the wider group adds to it.
+        own = 1 / (F.col("n") + F.lit(strength + 1))
+        groups = groups.withColumn("doubt", F.when(F.col("n") > 0, own).otherwise(1 - (1 - own) * (1 - F.col("doubt"))))
+        prior = groups.select(*keys, "mean", "doubt")
+    deviation = F.sqrt(F.col("mean") * (1 - F.col("mean")) * F.col("doubt"))
     return groups.select("host", "n", F.col("mean").alias("bad_rate"), (F.col("mean") - deviations * deviation).alias("bad_bound"))
 
 
@@ -101,12 +104,12 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[UrlRule] =
     ``outcomes(page_id, bad)`` labels some pages; a page labelled more than
     once is bad if any label says so. The longest fitting rule decides, else
     the host's reputation: ``block`` if the lower bound of its share of bad
-    pages is above ``most_bad``. A host without labels is allowed. A null URL
-    or one without ``://`` has an empty host and path.
+    pages is above ``most_bad``. A null URL or one without ``://`` has an empty
+    host and path.
     """
     judged = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     known = outcomes.groupBy("page_id").agg(F.max("bad").alias("bad"))
-    reputation = stored(host_reputation(judged.select("page_id", "host").join(known, "page_id")), "host-reputation")
+    reputation = stored(host_reputation(judged.select("page_id", "host").join(known, "page_id", "left")), "host-reputation")
     found = judged.join(reputation.select("host", "bad_bound"), "host", "left").withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
     own = F.when(F.col("bad_bound") > most_bad, "block").otherwise("allow")
     return found.select("page_id", "host", "path", F.col("found.prefix").alias("rule"), F.coalesce("found.verdict", own).alias("verdict"), "bad_bound")

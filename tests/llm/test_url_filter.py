@@ -34,3 +34,23 @@ def test_reputation_needs_evidence(spark):
     judged = judge_urls(spark.createDataFrame(rows, "page_id long, url string"), spark.createDataFrame(labels, "page_id long, bad boolean"))
     verdicts = {(r.host, r.verdict) for r in judged.select("host", "verdict").distinct().collect()}
     assert verdicts == {("bad.one.net", "block"), ("good.one.net", "allow"), ("few.two.net", "allow"), ("fine.two.net", "allow")}
+
+
+def _verdicts(spark, hosts):
+    """Verdict of each host, from ``hosts``: pages, labelled pages and bad ones."""
+    rows, labels = [], []
+    for host, (pages, labelled, bad) in hosts.items():
+        for i in range(pages):
+            if i < labelled:
+                labels.append((len(rows), i < bad))
+            rows.append((len(rows), f"http://{host}/{i}"))
+    judged = judge_urls(spark.createDataFrame(rows, "page_id long, url string"), spark.createDataFrame(labels, "page_id long, bad boolean"))
+    return {r.host: r.verdict for r in judged.select("host", "verdict").distinct().collect()}
+
+
+def test_hosts_without_labels_follow_their_domain_and_suffix(spark):
+    known = {f"{h}.{d}.net": (50, 50, bad) for d, bad in (("bad", 50), ("fine", 1), ("good", 0)) for h in "abc"}
+    known |= {f"www.{d}.zz": (50, 50, 49) for d in "abcdef"} | {f"www.{d}.yy": (50, 50, 1) for d in "abcdef"}
+    new = {"new.bad.net": "block", "new.fine.net": "allow", "www.new.zz": "block", "www.new.yy": "allow", "www.new.xx": "allow"}
+    got = _verdicts(spark, known | {h: (2, 0, 0) for h in new})
+    assert {h: got[h] for h in new} == new
