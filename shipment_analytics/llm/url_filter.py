@@ -37,6 +37,30 @@ RULES = (
     UrlRule("block", "com/de/"),
 )
 
+#: Public suffixes of more than one label under which anyone can register a name; the common ones.
+SUFFIXES = tuple(
+    f"{name}.{country}"
+    for country, names in {
+        "ar": "com edu gob net org",
+        "au": "asn com edu gov id net org",
+        "br": "com edu gov net org",
+        "cn": "ac com edu gov net org",
+        "hk": "com edu gov net org",
+        "il": "ac co gov net org",
+        "in": "ac co edu gov net org",
+        "jp": "ac ad co ed go gr lg ne or",
+        "kr": "ac co go ne or re",
+        "mx": "com edu gob net org",
+        "nz": "ac co geek govt net org school",
+        "sg": "com edu gov net org",
+        "tr": "com edu gov net org",
+        "tw": "com edu gov net org",
+        "uk": "ac co gov ltd me net nhs org plc police sch",
+        "za": "ac co gov net org",
+    }.items()
+    for name in names.split()
+)
+
 #: Levels of the prior, from the widest to the host itself.
 _LEVELS = ("suffix", "domain", "host")
 
@@ -62,16 +86,26 @@ def matching_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
     return found
 
 
-def host_reputation(outcomes: DataFrame, deviations: float = 1.64) -> DataFrame:
+def suffix_labels(host: Column, suffixes: Sequence[str]) -> Column:
+    """The number of labels in the longest of ``suffixes`` that ends ``host``; 1 if none does."""
+    count = F.lit(1)
+    for labels in sorted({s.count(".") + 1 for s in suffixes}):
+        same = [s for s in suffixes if s.count(".") + 1 == labels]
+        count = F.when(F.substring_index(host, ".", -labels).isin(same), labels).otherwise(count)
+    return count
+
+
+def host_reputation(outcomes: DataFrame, deviations: float = 1.64, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """``host, n, bad_rate, bad_bound`` from ``outcomes(host, bad)``, for every host in it.
 
     ``bad_bound`` is the posterior mean less ``deviations`` standard
     deviations. Rows without an outcome only name their host; ``n`` counts the
-    others. The registered domain is the last two labels of a host, and the
-    suffix the last one.
+    others. The suffix of a host is the longest of ``suffixes`` that fits, else
+    its last label, and the registered domain has one label more.
     """
     hosts = outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum(F.col("bad").cast("int")), F.lit(0)).alias("x"))
-    hosts = hosts.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1))
+    hosts = hosts.withColumn("labels", suffix_labels(F.col("host"), suffixes))
+    hosts = hosts.withColumn("domain", F.expr("substring_index(host, '.', -labels - 1)")).withColumn("suffix", F.expr("substring_index(host, '.', -labels)"))
     hosts = stored(hosts, "host-outcomes")
     total = hosts.agg(F.sum("n"), F.sum("x")).first()
     prior = None
@@ -98,7 +132,7 @@ def host_reputation(outcomes: DataFrame, deviations: float = 1.64) -> DataFrame:
     return groups.select("host", "n", F.col("mean").alias("bad_rate"), (F.col("mean") - deviations * deviation).alias("bad_bound"))
 
 
-def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[UrlRule] = RULES, most_bad: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[UrlRule] = RULES, most_bad: float = 0.5, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """``page_id, host, path, rule, verdict, bad_bound`` for every row of ``pages(page_id, url)``.
 
     ``outcomes(page_id, bad)`` labels some pages; a page labelled more than
@@ -109,7 +143,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[UrlRule] =
     """
     judged = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     known = outcomes.groupBy("page_id").agg(F.max("bad").alias("bad"))
-    reputation = stored(host_reputation(judged.select("page_id", "host").join(known, "page_id", "left")), "host-reputation")
+    reputation = stored(host_reputation(judged.select("page_id", "host").join(known, "page_id", "left"), suffixes=suffixes), "host-reputation")
     found = judged.join(reputation.select("host", "bad_bound"), "host", "left").withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
     own = F.when(F.col("bad_bound") > most_bad, "block").otherwise("allow")
     return found.select("page_id", "host", "path", F.col("found.prefix").alias("rule"), F.coalesce("found.verdict", own).alias("verdict"), "bad_bound")

@@ -54,3 +54,9 @@ def test_hosts_without_labels_follow_their_domain_and_suffix(spark):
     new = {"new.bad.net": "block", "new.fine.net": "allow", "www.new.zz": "block", "www.new.yy": "allow", "www.new.xx": "allow"}
     got = _verdicts(spark, known | {h: (2, 0, 0) for h in new})
     assert {h: got[h] for h in new} == new
+
+
+def test_sites_under_a_suffix_of_two_parts_are_apart(spark):
+    known = {f"{h}.{d}.co.uk": (50, 50, bad) for d, bad in (("bad", 50), ("fine", 0), ("good", 0)) for h in "abc"}
+    got = _verdicts(spark, known | {"new.bad.co.uk": (2, 0, 0), "new.fine.co.uk": (2, 0, 0)})
+    assert (got["new.bad.co.uk"], got["new.fine.co.uk"]) == ("block", "allow")
