@@ -4,7 +4,8 @@ Vectors are rounded to integers, sorted by length and cut into buckets of
 similar length. The longest bucket gives every query a first bound on its
 k-th best score. For another bucket that bound becomes a cosine threshold: a
 bucket with a high threshold is pruned by one coordinate of the query, any
-other by length. Full products verify what is left.
+other by length, and so is every bucket for a query without a positive
+threshold. Full products verify what is left.
 
 Queries are compared with all rows, block by block, so the work is their
 number times the number of rows, spread over tasks of bounded size.
@@ -74,17 +75,19 @@ def best(queries: tuple, bucket: tuple, k: int, bounds: np.ndarray | None) -> It
     possible = np.flatnonzero(cosines <= 1)
     if not len(possible):
         return
-    by_coordinate = np.median(cosines[possible]) >= _COORDINATE_FROM
+    # A zero vector has no direction, and a negative score no lower cosine bound: their threshold is below 0.
+    by_coordinate = (cosines >= 0) & (np.median(cosines[possible]) >= _COORDINATE_FROM)
+    whole = possible[~by_coordinate[possible]]
     reach = len(other_ids)
-    if bounds is not None and not by_coordinate:
-        least = (bounds[possible] / np.maximum(lengths[possible], 1e-9)).min() - 1e-6
+    if bounds is not None and len(whole):
+        least = (bounds[whole] / np.maximum(lengths[whole], 1e-9)).min() - 1e-6
         reach = int(np.searchsorted(-other_lengths, -least, "right"))
-    if by_coordinate:
+    if len(whole) < len(possible):
         units = others / np.maximum(other_lengths, 1e-9)[:, None]
-    else:
-        scores = products(vectors[possible], others[:reach], float(lengths.max() * other_lengths[0]))
-    for row, query in enumerate(possible.tolist()):
-        if by_coordinate:
+    if len(whole):
+        scores = products(vectors[whole], others[:reach], float(lengths.max() * other_lengths[0]))
+    for query in possible.tolist():
+        if by_coordinate[query]:
             unit = vectors[query] / lengths[query]
             at = int(np.abs(unit).argmax())
             room = np.sqrt(max(0.0, (1 - cosines[query] ** 2) * (1 - unit[at] ** 2))) + 1e-6
@@ -92,7 +95,7 @@ def best(queries: tuple, bucket: tuple, k: int, bounds: np.ndarray | None) -> It
             own = products(vectors[query : query + 1], others[left], float(lengths[query] * other_lengths[0]))[0]
             names = other_ids[left]
         else:
-            own, names = scores[row], other_ids[:reach]
+            own, names = scores[np.searchsorted(whole, query)], other_ids[:reach]
         fits = names != ids[query]
         if bounds is not None:
             fits &= own >= bounds[query]

@@ -50,3 +50,18 @@ def test_table(spark, sf0001):
     query = next(q for q in sorted(kept) if q % 20 == 0)
     want = sorted((-int(kept[query] @ v), i) for i, v in kept.items() if i != query)[:20]
     assert [(-r.score, r.vec_id) for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == query] == want
+
+
+def test_zero_query_among_close_ones(spark, monkeypatch):
+    monkeypatch.setattr(module, "_BUCKET_ROWS", 50)
+    close = [[float(x), 0.1, 0.1] for x in np.sort(np.random.default_rng(4).uniform(9, 10, 600))]
+    _check(spark, [*enumerate(close), (1000, [0.0, 0.0, 0.0])])
+
+
+def test_opposite_query_among_close_ones(spark, monkeypatch):
+    monkeypatch.setattr(module, "_BUCKET_ROWS", 50)
+    lengths = np.sort(np.random.default_rng(4).uniform(0.95, 1, 600))
+    close = [(x * np.array([6.0, 5.5, 5.0])).tolist() for x in lengths]
+    # Matches of the opposite query that lie further along its longest coordinate than itself.
+    beside = [(x * np.array([-8.6, 2.9, 2.9])).tolist() for x in lengths[::60]]
+    _check(spark, [*enumerate(close), *[(5 * i + 1001, v) for i, v in enumerate(beside)], (1000, [-6.0, -5.5, -5.0])])
