@@ -237,30 +237,37 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, settings: CoTrain
     return co_train(views, pc.fill_null(sample.column("good"), -1).to_numpy(), settings)
 
 
-def score_documents(documents: DataFrame, model: QualityModel) -> DataFrame:
+def score_documents(documents: DataFrame, model: QualityModel, least_score: float | None = None) -> DataFrame:
     """``documents(text, lang, source, n_chars, ...)`` with the probabilities of being good.
 
     Adds ``text_score``, ``metadata_score`` and ``score``; input columns with
     these names are replaced. Nulls are values of their own, and an empty or
-    null text is judged by its missing words.
+    null text is judged by its missing words. With ``least_score``, rows that
+    score less are left out in the same pass.
     """
     added = ["text_score", "metadata_score", "score"]
     names = [c for c in documents.columns if c not in added]
-    packed = documents.select(*_columns(documents), F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"))
+    # The text goes to the Python workers once, as a field of its row.
+    _, *metadata = _columns(documents)
+    packed = documents.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), *metadata)
     schema = T.StructType([packed.schema["row"], *[T.StructField(a, T.DoubleType()) for a in added]])
+    text = names.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, "text"):
-                yield pa.record_batch([batch.column("row"), *map(pa.array, model.scores(batch))], ["row", *added])
+            for batch in slices(whole.append_column("text", whole.column("row").field(text)), "text"):
+                scores = model.scores(batch)
+                scored = pa.record_batch([batch.column("row"), *map(pa.array, scores)], ["row", *added])
+                yield scored if least_score is None else scored.filter(pa.array(scores[-1] >= least_score))
 
     return packed.mapInArrow(run, schema).select(*[F.col(f"row.`{c}`").alias(c) for c in names], *added)
 
 
 def keep_good(documents: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> DataFrame:
-    """The rows of ``documents`` that score at least ``least_score``."""
-    scored = score_documents(documents.withColumn("__row", F.struct("*")), fit_quality_model(documents, labels, settings))
-    return scored.filter(F.col("score") >= settings.least_score).select("__row.*")
+    """The rows of ``documents`` that score at least ``least_score``, with their own columns only."""
+    names = {c: f"column_{i}" for i, c in enumerate(documents.columns) if c in ("text_score", "metadata_score", "score")}
+    scored = score_documents(documents.withColumnsRenamed(names), fit_quality_model(documents, labels, settings), settings.least_score)
+    return scored.select(*[F.col(f"`{names.get(c, c)}`").alias(c) for c in documents.columns])
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
