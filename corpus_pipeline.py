@@ -1,4 +1,10 @@
-"""From raw documents to training tokens, one stored table after another."""
+"""From raw documents to training tokens, one stored table after another.
+
+Every stage takes an empty table, null or empty texts and repeated rows. Rows
+with one ``doc_id`` are one document: all of them stay or go together, except
+in the quality stage, which judges each text by itself. A document without id
+takes part like any other; near dedup never drops it.
+"""
 
 from __future__ import annotations
 
@@ -13,6 +19,9 @@ from shipment_analytics.llm.near_duplicates import near_duplicate_groups
 from shipment_analytics.llm.document_quality import keep_good
 from shipment_analytics.sources.tables import read_table
 
+#: White space around a line or a text.
+OUTER = " \t\n\v\f\r"
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the co-trained quality classifier accepts."""
@@ -21,7 +30,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that an earlier document holds; a document left without text goes."""
-    kept = drop_repeated_lines(docs).filter((F.col("n_dropped") == 0) | (F.trim("text") != ""))
+    kept = drop_repeated_lines(docs).filter((F.col("n_dropped") == 0) | (F.btrim("text", F.lit(OUTER)) != ""))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
