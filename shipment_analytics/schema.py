@@ -103,6 +103,18 @@ LANDED_LINES_SCHEMA = T.StructType(
     ]
 )
 
+# Lines of files that are delivered again with corrections: one row per line of a delivery.
+DELIVERED_LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("delivery_line_id", T.LongType(), True),
+        T.StructField("file", T.StringType(), True),
+        T.StructField("delivery", T.IntegerType(), True),
+        T.StructField("line_no", T.IntegerType(), True),
+        T.StructField("delivered_at", T.TimestampType(), True),
+        T.StructField("value", T.StringType(), True),
+    ]
+)
+
 # Warehouse layouts: partition columns, outermost first.
 TRANSACTION_DAY_KEYS = ["drugName", "transactionYear", "transactionMonth", "transactionDay"]
 DRUG_KEYS = ["drugName"]

@@ -21,6 +21,9 @@ from ..schema import INGEST_PART_COLUMNS, RECORD_SCHEMA
 
 COMPRESSION = "zlib"
 
+#: Partition column that names the landed file a row came from.
+LANDED_FILE = "landedFile"
+
 # ORC compresses each column stream in chunks of this size. zlib's window is
 # 32 KiB, so larger chunks barely improve the ratio, while every open file
 # allocates a chunk buffer per column stream (47 columns): partitioned
@@ -50,9 +53,10 @@ def write_partitioned(
     ``replace_partitions`` overwrites only the partitions present in ``df``
     (dynamic partition overwrite), which makes reloading a batch idempotent:
     a retried or replayed batch replaces its own partitions and leaves every
-    other partition alone.
+    other partition alone. Read the table with ``read_partitioned``, which
+    tells empty keys from NULL.
     """
-    out = df.hint("rebalance", *keys)
+    out = mark_empty_keys(df, keys).hint("rebalance", *keys)
     writer = out.write.partitionBy(*keys).format(fmt).option("compression", compression)
     if fmt == "orc":
         writer = writer.option("orc.compress.size", ORC_COMPRESSION_CHUNK_BYTES)
@@ -66,14 +70,18 @@ def write_partitioned(
         writer.save(path)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "orc") -> DataFrame:
-    """Read a partitioned table with its declared schema.
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], fmt: str = "orc") -> DataFrame:
+    """Read a table that ``write_partitioned`` wrote with ``keys``, with its declared schema.
 
     The declared schema keeps partition values as strings, so month ``03``
-    reads back as ``03`` and not as the integer 3. An empty-string
-    partition value is stored as the default partition and reads as NULL.
+    reads back as ``03`` and not as the integer 3.
     """
-    return spark.read.schema(schema).format(fmt).load(path).select(*schema.fieldNames())
+    rows = spark.read.schema(schema).format(fmt).load(path).select(*schema.fieldNames())
+    return restore_empty_keys(rows, [k for k in keys if k in schema.fieldNames()])
+
+
+def _texts(df: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [k for k in keys if isinstance(df.schema[k].dataType, T.StringType)]
 
 
 def mark_empty_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -81,14 +89,15 @@ def mark_empty_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     An empty value becomes ``~``, and a value that starts with ``~`` gets
     another one in front, so ``restore_empty_keys`` gives back every value.
+    Keys of other types stay as they are.
     """
-    marked = {k: F.when((F.col(k) == "") | F.col(k).startswith("~"), F.concat(F.lit("~"), k)).otherwise(F.col(k)) for k in keys}
+    marked = {k: F.when((F.col(k) == "") | F.col(k).startswith("~"), F.concat(F.lit("~"), k)).otherwise(F.col(k)) for k in _texts(df, keys)}
     return df.withColumns(marked)
 
 
 def restore_empty_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Undo ``mark_empty_keys``. Filters on the keys still prune partitions."""
-    return df.withColumns({k: F.when(F.col(k).startswith("~"), F.expr(f"substring(`{k}`, 2)")).otherwise(F.col(k)) for k in keys})
+    return df.withColumns({k: F.when(F.col(k).startswith("~"), F.expr(f"substring(`{k}`, 2)")).otherwise(F.col(k)) for k in _texts(df, keys)})
 
 
 def schema_with(extra: Sequence[tuple[str, T.DataType]], base: T.StructType = RECORD_SCHEMA) -> T.StructType:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("shipments", "shipment_lines", "send_outcomes", "mart_lines", "saved_searches")
+TABLES = ("shipments", "shipment_lines", "send_outcomes", "mart_lines", "saved_searches", "file_deliveries")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -34,3 +34,7 @@ def mart_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "saved_searches")
+
+
+def file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "file_deliveries")

@@ -12,6 +12,7 @@ from ..operators.parse import parse_documents, parse_shipments
 from ..schema import DOCUMENT_COLUMNS, INGESTION_HOUR_KEYS
 from ..sinks import search_index
 from ..sinks import warehouse as W
+from ..sinks.warehouse import LANDED_FILE
 from ..session import session_conf
 from ..sinks.files import write_json_lines
 
@@ -42,16 +43,12 @@ def _replace_partition(df: DataFrame, path: str, keys: list[str], fmt: str = "pa
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).format(fmt).save(path)
 
 
-#: Partition column that names the landed file a row came from, by a hash of its path.
-LANDED_FILE = "landedFile"
-
-
 # Incremental load -----------------------------------------------------------
 
 def incremental_load(lines: DataFrame, warehouse: str, mart_counts: str, checkpoint: str) -> None:
     """Load landed files into the ingestion-hour warehouse and count them for the marts.
 
-    Both tables are also partitioned by the landed file, and a batch replaces
+    Both tables are also partitioned by the landed file (a hash of its path), and a batch replaces
     the partitions of its files: its rows in ``warehouse`` and its mart counts
     in ``mart_counts``. A batch replayed after a crash, or files read again
     with a new checkpoint, change nothing, and files that share an hour or a

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("shipments", "shipment_lines", "send_outcomes", "mart_lines", "saved_searches")
+TABLES = ("shipments", "shipment_lines", "send_outcomes", "mart_lines", "saved_searches", "file_deliveries")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

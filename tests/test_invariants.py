@@ -66,10 +66,10 @@ def test_every_layout_gives_the_marts_of_raw_text(spark, odd, scratch):
     expected = _sorted(marts.all_marts(parse_shipments(clean), marts.RAW_MARTS))
     day_layout = os.path.join(scratch, "p1")
     loads.load_lines(clean, day_layout)
-    from_p1 = marts.all_marts(W.read_partitioned(spark, day_layout, W.WAREHOUSE_READ_SCHEMA), marts.RAW_MARTS)
+    from_p1 = marts.all_marts(W.read_partitioned(spark, day_layout, W.WAREHOUSE_READ_SCHEMA, TRANSACTION_DAY_KEYS), marts.RAW_MARTS)
     hour_layout = os.path.join(scratch, "p2")
     loads.load_by_ingestion(clean, hour_layout, INGESTION_HOUR_KEYS)
-    from_p2 = marts.all_marts(W.read_partitioned(spark, hour_layout, W.INGESTION_READ_SCHEMA), marts.RAW_MARTS)
+    from_p2 = marts.all_marts(W.read_partitioned(spark, hour_layout, W.INGESTION_READ_SCHEMA, INGESTION_HOUR_KEYS), marts.RAW_MARTS)
     assert _sorted(from_p1) == expected
     assert _sorted(from_p2) == expected
 

@@ -4,9 +4,11 @@ import gzip
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from shipment_analytics.operators.parse import parse_documents, parse_shipments
 from shipment_analytics.plans import loads
+from shipment_analytics.schema import DRUG_KEYS, INGESTION_AND_DAY_KEYS, INGESTION_HOUR_KEYS, TRANSACTION_DAY_KEYS
 from shipment_analytics.sinks import warehouse as W
 from tests.oracle import assert_same, duck, explain
 
@@ -109,7 +111,7 @@ def test_load_from_gzip_files_appends(spark, scratch, sf0001):
     first = loads.load_warehouse_from(spark, f"{landing}/*.gz", warehouse).count()
     assert first == len(values)
     assert loads.load_warehouse_from(spark, landing, warehouse).count() == 2 * len(values)
-    months = {r.transactionMonth for r in W.read_partitioned(spark, warehouse, W.WAREHOUSE_READ_SCHEMA).collect()}
+    months = {r.transactionMonth for r in W.read_partitioned(spark, warehouse, W.WAREHOUSE_READ_SCHEMA, TRANSACTION_DAY_KEYS).collect()}
     assert "03" in months and 3 not in months
 
 
@@ -120,22 +122,40 @@ def test_reloading_a_chunk_replaces_it(spark, scratch, sf0001):
     one = lines.where(lines.chunk == lines.select("chunk").first()[0])
     loads.load_chunks(one, table)
     loads.load_chunks(one, table)
-    back = W.read_partitioned(spark, table, W.CHUNK_READ_SCHEMA)
+    back = W.read_partitioned(spark, table, W.CHUNK_READ_SCHEMA, ["chunk"])
     assert back.count() == lines.count()
     assert back.select("chunk", "line_no").distinct().count() == lines.select("chunk", "line_no").distinct().count()
 
 
-def test_pruning_on_transaction_day_layout(spark, scratch, sf0001):
-    from pyspark.sql import functions as F
+@pytest.mark.parametrize("keys", [INGESTION_HOUR_KEYS, INGESTION_AND_DAY_KEYS], ids=["hour", "hour-day"])
+def test_files_of_one_hour_stay_apart(spark, scratch, sf0001, keys):
+    lines = spark.read.parquet(f"{sf0001}/shipment_lines.parquet").limit(80).withColumn("landed_at", F.timestamp_seconds(F.lit(1583000000)))
+    first, second = (lines.withColumn("chunk", F.lit(name)).where(half) for name, half in (("a.tsv", "line_id % 2 = 0"), ("b.tsv", "line_id % 2 = 1")))
+    for part in (first, second, first):
+        loads.load_by_ingestion(part, scratch, keys)
+    assert W.read_partitioned(spark, scratch, W.INGESTION_READ_SCHEMA, keys).count() == lines.count()
+
+
+@pytest.mark.parametrize("keys", [DRUG_KEYS, TRANSACTION_DAY_KEYS], ids=["drug", "day"])
+def test_empty_keys_are_not_null(spark, scratch, keys):
+    # Made-up drug names.
+    names = ["", None, "~", "~x", "null", "A B"]
+    lines = spark.createDataFrame([(_line(_fields(p23=name or "", p0=str(n))),) for n, name in enumerate(names) if name is not None] + [(_line(_fields(p0="1")),)], "value string")
+    loads.load_lines(lines, scratch, keys)
+    back = {r.noReporterDEA: r.drugName for r in W.read_partitioned(spark, scratch, W.WAREHOUSE_READ_SCHEMA, keys).collect()}
+    assert back == {"0": "", "1": None, "2": "~", "3": "~x", "4": None, "5": "A B"}
 
+
+def test_pruning_on_transaction_day_layout(spark, scratch, sf0001):
     from shipment_analytics.operators import filters
 
     warehouse = os.path.join(scratch, "wh")
     loads.load_lines(spark.read.parquet(f"{sf0001}/shipment_lines.parquet"), warehouse)
-    rows = W.read_partitioned(spark, warehouse, W.WAREHOUSE_READ_SCHEMA)
+    rows = W.read_partitioned(spark, warehouse, W.WAREHOUSE_READ_SCHEMA, TRANSACTION_DAY_KEYS)
     query = rows.where(
         (F.col("drugName") == "HYDROCODONE")
         & filters.time_range("transactionDate", "2006-12-31T23:00:00Z", "2007-12-31T23:00:00Z", year_partition="transactionYear")
     )
     plan = explain(query.groupBy().count())
-    assert "PartitionFilters: [isnotnull(drugName" in plan and "transactionYear" in plan.split("PartitionFilters:")[1].split("\n")[0]
+    filters_used = plan.split("PartitionFilters:")[1].split("\n")[0]
+    assert "HYDROCODONE" in filters_used and "drugName" in filters_used and "transactionYear" in filters_used
