@@ -12,6 +12,7 @@ from ..session import work_folder
 from ..sinks import search_index
 from ..sources.tables import shipment_lines, shipments
 
+
 def reset_row_index_into(rows: DataFrame, folder: str) -> DataFrame:
     """Drop and recreate the serving table at ``folder/rows``; rejects go to
     ``folder/rejected``. Returns the serving table as read back."""
@@ -27,6 +28,13 @@ def reset_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return reset_row_index_into(shipments(spark, data_dir), work_folder(spark, "row-index"))
 
 
+def reset_row_index_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse rows that the serving reset sets aside, unchanged, to be mended and loaded again."""
+    folder, rows = work_folder(spark, "row-index"), shipments(spark, data_dir)
+    reset_row_index_into(rows, folder)
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rejected")
+
+
 def export_documents_into(rows: DataFrame, folder: str) -> DataFrame:
     """Rows as gzip JSON-lines documents (45 record columns, nulls explicit),
     replacing an earlier export; returns the documents read back."""
@@ -135,4 +143,8 @@ def _reset_row_index_sql() -> str:
 
 
 RESET_ROW_INDEX_SQL = _reset_row_index_sql()
+RESET_ROW_INDEX_REJECTS_SQL = """
+SELECT * FROM shipments
+WHERE transactionDate IS NOT NULL AND (NOT regexp_full_match(transactionDate, '[0-9]{8}') OR try_strptime(transactionDate, '%m%d%Y') IS NULL)
+"""
 COMPACT_WAREHOUSE_SQL = "SELECT * FROM shipments"

@@ -6,7 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import delivery, quality
+from ..operators.cleaning import clean_shipments
+from ..schema import DRUG_KEYS
 from ..session import work_folder
+from ..sinks import warehouse as W
 from ..sources.tables import send_outcomes, shipment_lines, shipments
 
 
@@ -21,6 +24,13 @@ def quarantine_rejected_lines(lines: DataFrame, path: str) -> DataFrame:
     return write_table(quality.line_rejects(lines), path)
 
 
+def clean_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A mended copy of the warehouse, stored apart from the original and partitioned by drug."""
+    rows, path = shipments(spark, data_dir), work_folder(spark, "clean-warehouse")
+    W.write_partitioned(clean_shipments(rows), path, DRUG_KEYS)
+    return W.read_partitioned(spark, path, rows.schema, DRUG_KEYS)
+
+
 def line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed lines that would be refused (too long) or rejected (bad date)."""
     kept = quarantine_rejected_lines(shipment_lines(spark, data_dir), work_folder(spark, "line-quarantine"))

@@ -132,62 +132,58 @@ def first_arrivals(spark: SparkSession, log_path: str, lines: DataFrame) -> Data
 
 # Documents to the row index -------------------------------------------------------
 
-def stream_lines_to_index(lines: DataFrame, transport, folder: str, checkpoint: str, batch_size: int = 500) -> None:
-    """Send each landed line as a JSON document; quarantine over-long lines.
-
-    Per micro-batch: lines over 1,024 bytes go to ``folder/quarantine``;
-    the others are parsed, encoded and written to ``folder/documents``,
-    then sent with the line id as document id, so a resent batch overwrites
-    the same documents in the index; one outcome per request is recorded in
-    ``folder/outcomes``. Every table is partitioned by batch and replaced on
-    replay.
+def _deliver(documents: DataFrame, folder: str, batch_id: int, transport, batch_size: int) -> None:
+    """Store a batch's ``(doc_id, document, batch_id, ...)`` rows, then write them as bulk requests or send them."""
+    _replace_partition(documents, f"{folder}/documents", ["batch_id"])
+    written = documents.sparkSession.read.parquet(f"{folder}/documents").where(F.col("batch_id") == batch_id)
+    written = written.select(F.col("doc_id").cast("string").alias("doc_id"), "document", "batch_id")
+    if transport is None:
+        _replace_partition(written.select(search_index.bulk_body().alias("value"), "batch_id"), f"{folder}/requests", ["batch_id"], fmt="text")
+    else:
+        outcomes = search_index.send_documents(written.drop("batch_id"), transport, batch_size)
+        _replace_partition(outcomes.withColumn("batch_id", F.lit(batch_id)), f"{folder}/outcomes", ["batch_id"])
+
+
+def stream_lines_to_index(lines: DataFrame, folder: str, checkpoint: str, transport=None, batch_size: int = 500) -> None:
+    """Turn each landed line into a JSON document for the row index; quarantine over-long lines.
+
+    Per micro-batch: lines over 1,024 bytes go to ``folder/quarantine``, the
+    others are parsed, encoded and written to ``folder/documents``. Without a
+    ``transport`` they also become bulk request files in ``folder/requests``,
+    ready to be loaded. With one they are sent, and what the index answers to
+    each is recorded in ``folder/outcomes``. The line id is the document id, so
+    a resent batch overwrites the same documents. Every table is partitioned by
+    batch and replaced on replay.
     """
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         tagged = batch.withColumn("batch_id", F.lit(batch_id))
         long_lines = quality.too_long(F.col("value"))
         _replace_partition(tagged.where(long_lines).select("line_id", "chunk", "line_no", "value", "batch_id"), f"{folder}/quarantine", ["batch_id"])
-        docs = parse_documents(tagged.where(~long_lines), keep=("line_id", "batch_id")).select(
-            "line_id", "batch_id", encode_json(DOCUMENT_COLUMNS).alias("document")
-        )
-        _replace_partition(docs, f"{folder}/documents", ["batch_id"])
-        written = spark.read.parquet(f"{folder}/documents").where(F.col("batch_id") == batch_id)
-        outcomes = search_index.send_documents(
-            written.select(F.col("line_id").cast("string").alias("doc_id"), "document"), transport, batch_size
-        ).withColumn("batch_id", F.lit(batch_id))
-        _replace_partition(outcomes, f"{folder}/outcomes", ["batch_id"])
+        documents = parse_documents(tagged.where(~long_lines), keep=("line_id", "batch_id"))
+        documents = documents.select(F.col("line_id").alias("doc_id"), "batch_id", encode_json(DOCUMENT_COLUMNS).alias("document"))
+        _deliver(documents, folder, batch_id, transport, batch_size)
 
     run_until_caught_up(lines.writeStream.foreachBatch(deliver), checkpoint)
 
 
-def stream_text_to_index(lines: DataFrame, transport, folder: str, checkpoint: str, batch_size: int = 500) -> None:
-    """Send the lines of landed text files (plain or gzip) as JSON documents.
+def stream_text_to_index(lines: DataFrame, folder: str, checkpoint: str, transport=None, batch_size: int = 500) -> None:
+    """Like ``stream_lines_to_index``, for landed text files (plain or gzip) without line ids.
 
-    Like ``stream_lines_to_index`` for sources without line ids: a
-    document's id hashes its file, its text and its position in the
+    A document's id hashes its file, its text and its position in the
     micro-batch, which a replay of the batch reads identically, so a resent
-    batch overwrites the same documents. Over-long lines go to
-    ``folder/quarantine`` and never become documents.
+    batch overwrites the same documents.
     """
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         tagged = batch.withColumn("batch_id", F.lit(batch_id)).withColumn(
             "doc_id",
             F.sha2(F.concat_ws("#", "chunk", "value", F.monotonically_increasing_id().cast("string"), F.lit(str(batch_id))), 256),
         )
         long_lines = quality.too_long(F.col("value"))
         _replace_partition(tagged.where(long_lines).select("doc_id", "chunk", "value", "batch_id"), f"{folder}/quarantine", ["batch_id"])
-        docs = parse_documents(tagged.where(~long_lines), keep=("doc_id", "chunk", "batch_id")).select(
-            "doc_id", "chunk", "batch_id", encode_json(DOCUMENT_COLUMNS).alias("document")
-        )
-        _replace_partition(docs, f"{folder}/documents", ["batch_id"])
-        written = spark.read.parquet(f"{folder}/documents").where(F.col("batch_id") == batch_id)
-        outcomes = search_index.send_documents(written.select("doc_id", "document"), transport, batch_size).withColumn(
-            "batch_id", F.lit(batch_id)
-        )
-        _replace_partition(outcomes, f"{folder}/outcomes", ["batch_id"])
+        documents = parse_documents(tagged.where(~long_lines), keep=("doc_id", "chunk", "batch_id"))
+        _deliver(documents.select("doc_id", "chunk", "batch_id", encode_json(DOCUMENT_COLUMNS).alias("document")), folder, batch_id, transport, batch_size)
 
     run_until_caught_up(lines.writeStream.foreachBatch(deliver), checkpoint)
 
