@@ -100,10 +100,14 @@ class View:
         Features are those whose frequency differs most between the classes,
         by more than four standard errors.
         """
-        place = np.full(owners.max(initial=0) + 1, -1)
+        place = np.full(owners.max(initial=0) + 1, -1, np.int32)
         place[rows] = np.arange(len(rows))
         inside = place[owners] >= 0
-        at, (names, codes) = place[owners[inside]], np.unique(tokens[inside], return_inverse=True)
+        at, encoded = place[owners[inside]], pa.array(tokens[inside]).dictionary_encode()
+        names = encoded.dictionary.to_numpy()
+        order = np.argsort(names)
+        names, codes = names[order].astype(np.int64), np.argsort(order).astype(np.int32)[encoded.indices.to_numpy()]
+        del encoded, inside
         n_good, n_bad = good.sum(), (~good).sum()
         prior = float(np.log((n_good + 1) / (n_bad + 1)))
         if not n_good or not n_bad:
@@ -126,9 +130,13 @@ class View:
     def logits(self, owners: np.ndarray, tokens: np.ndarray, count: int) -> np.ndarray:
         if not len(self.features):
             return np.full(count, self.bias)
-        at = np.minimum(np.searchsorted(self.features, tokens), len(self.features) - 1)
-        known = self.features[at] == tokens
-        return self.bias + np.bincount(owners[known], self.weights[at[known]], count)
+        total = np.full(count, self.bias)
+        for start in range(0, len(tokens), 1 << 20):
+            part = slice(start, start + (1 << 20))
+            at = np.minimum(np.searchsorted(self.features, tokens[part]), len(self.features) - 1)
+            known = self.features[at] == tokens[part]
+            total += np.bincount(owners[part][known], self.weights[at[known]], count)
+        return total
 
 
 def _probability(logits: np.ndarray) -> np.ndarray:
@@ -233,8 +241,10 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, settings: CoTrain
     views = []
     for name in ("text_features", "metadata_features"):
         offsets, data = string_buffers(sample.column(name).combine_chunks())
-        views.append((np.repeat(np.arange(len(sample)), np.diff(offsets) // 4), np.frombuffer(data, np.uint32).astype(np.int64)))
-    return co_train(views, pc.fill_null(sample.column("good"), -1).to_numpy(), settings)
+        views.append((np.repeat(np.arange(len(sample), dtype=np.int32), np.diff(offsets) // 4), np.frombuffer(data, np.uint32)))
+    known = pc.fill_null(sample.column("good"), -1).to_numpy()
+    del sample, data
+    return co_train(views, known, settings)
 
 
 def score_documents(documents: DataFrame, model: QualityModel, least_score: float | None = None) -> DataFrame:

@@ -15,8 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-#: Text processed at once, in bytes, whatever the size of the incoming batch.
-SLICE_BYTES = 16 << 20
+#: Text processed at once, in bytes, whatever the size of the incoming batch. Arrays over it take many times its size.
+SLICE_BYTES = 4 << 20
 
 
 def fold_table(separators: bytes) -> bytes:
@@ -68,8 +68,8 @@ def split_words(texts: pa.Array, table: bytes) -> tuple[np.ndarray, np.ndarray,
     heads = offsets[:-1][offsets[:-1] < len(raw)]
     begins[heads] = inside[heads]
     starts = np.flatnonzero(begins)
-    packed = np.cumsum(inside, dtype=np.int64)
-    word_offsets = np.append(packed[starts] - 1, packed[-1] if len(packed) else 0)
+    packed = np.cumsum(inside, dtype=np.int32 if len(raw) < 1 << 31 else np.int64)
+    word_offsets = np.append(packed[starts] - 1, packed[-1] if len(packed) else 0).astype(np.int64)
     words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(word_offsets), pa.py_buffer(raw[inside]))
     encoded = words.dictionary_encode()
     return np.searchsorted(starts, offsets), encoded.indices.to_numpy(zero_copy_only=False), encoded.dictionary
