@@ -82,7 +82,7 @@ _WORDS_AT_ONCE = 20_000
 #: Bytes of the longest word that the recursive query takes.
 _LONGEST_WORD = 1_000
 #: Text bytes encoded at once.
-_ENCODE_BYTES = 10 << 20
+_ENCODE_BYTES = 4 << 20
 #: Token bytes decoded by one query.
 _DECODE_BYTES = 1 << 20
 #: Encoded words remembered for the next batches.
