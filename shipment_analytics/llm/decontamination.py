@@ -9,8 +9,8 @@ All stretches of a batch move forward together, each with its own position.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,34 +35,49 @@ def _block(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (mixed >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
 
 
+def _hash(words: np.ndarray, ends: np.ndarray, count: int) -> np.ndarray:
+    """A hash of the ``count`` words up to each of ``ends``."""
+    total = np.zeros(len(ends), np.uint64)
+    for back in range(count):
+        total = total * np.uint64(0x100000001B3) + words[ends - back].astype(np.uint64)
+    return total.view(np.int64)
+
+
 class WuManber:
-    """Patterns of one length, as rows of word numbers from 1 up."""
-
-    def __init__(self, patterns: np.ndarray) -> None:
-        self.patterns = patterns
-        count, length = patterns.shape
-        if length == 1:  # a single word has no block before its end
-            self.shifts = np.zeros(1 << _TABLE_BITS, np.int16)
-            self.endings = self.patterns[:, 0].astype(np.int64)
-        else:
-            self.shifts = np.full(1 << _TABLE_BITS, length - 1, np.int16)
-            for end in range(1, length):
-                np.minimum.at(self.shifts, _block(self.patterns[:, end - 1], self.patterns[:, end]), length - 1 - end)
-            self.endings = self._suffix(self.patterns, np.full(count, length - 1), np.arange(count))
-        order = np.argsort(self.endings, kind="stable")
-        self.patterns, self.endings, self.order = self.patterns[order], self.endings[order], order
-
-    def _suffix(self, words: np.ndarray, ends: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
-        """A hash of the last words (four at most) up to ``ends``."""
-        total = np.zeros(len(ends), np.uint64)
-        for back in range(min(4, self.patterns.shape[1])):
-            value = words[ends - back] if rows is None else words[rows, ends - back]
-            total = total * np.uint64(0x100000001B3) + value.astype(np.uint64)
-        return total.view(np.int64)
+    """Runs of ``length`` words as patterns.
+
+    ``codes`` are the word numbers (from 1 up) of all items, ``starts`` the
+    positions where patterns begin and ``owners`` the item of each. Patterns
+    stay positions in ``codes``, which takes a tenth of the memory of copies.
+    """
+
+    def __init__(self, codes: np.ndarray, starts: np.ndarray, owners: np.ndarray, length: int) -> None:
+        self.codes, self.length = codes, length
+        self.shifts = np.full(1 << _TABLE_BITS, length - 1, np.int16)
+        if length > 1:  # a single word has no block before its end
+            blocks = _block(codes[:-1], codes[1:]).astype(np.int32)
+            for end in range(1, length):  # the shift falls from step to step, so the least one stays
+                self.shifts[blocks[starts + end - 1]] = length - 1 - end
+        ends = starts + length - 1
+        endings, whole = _hash(codes, ends, min(4, length)), _hash(codes, ends, length)
+        order = np.lexsort((whole, endings))
+        starts, endings, whole = starts[order], endings[order], whole[order]
+        # Equal patterns are neighbours now: keep one of them, with all its owners.
+        twins = np.flatnonzero(whole[1:] == whole[:-1])
+        for step in range(length):
+            twins = twins[codes[starts[twins] + step] == codes[starts[twins + 1] + step]]
+        first = np.ones(len(starts), bool)
+        first[twins + 1] = False
+        kept = np.flatnonzero(first)
+        self.starts, self.endings = starts[kept], endings[kept]
+        self._owners, self._bounds = owners[order], np.append(kept, len(starts)).astype(np.int32)
+
+    def owners(self, pattern: int) -> list[int]:
+        return self._owners[self._bounds[pattern] : self._bounds[pattern + 1]].tolist()
 
     def search(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Last positions and pattern numbers of all occurrences inside ``words[start:end]`` of each text."""
-        length = self.patterns.shape[1]
+        length = self.length
         first, last = starts + length - 1, ends
         pieces = np.maximum(0, -(-(last - first) // _STRETCH))
         text = np.repeat(np.arange(len(starts)), pieces)
@@ -73,16 +88,16 @@ class WuManber:
             shift = self.shifts[_block(words[at - 1], words[at])] if length > 1 else np.zeros(len(at), np.int16)
             candidates = at[shift == 0]
             if len(candidates):
-                keys = self._suffix(words, candidates) if length > 1 else words[candidates].astype(np.int64)
+                keys = _hash(words, candidates, min(4, length))
                 low, high = np.searchsorted(self.endings, keys), np.searchsorted(self.endings, keys, "right")
                 candidates, low, high = candidates[high > low], low[high > low], high[high > low]
                 while len(candidates):
                     window = words[candidates[:, None] + np.arange(1 - length, 1)]
-                    same = (window == self.patterns[low]).all(axis=1)
+                    same = (window == self.codes[self.starts[low][:, None] + np.arange(length)]).all(axis=1)
                     found_at.append(candidates[same])
-                    found.append(self.order[low[same]])
+                    found.append(low[same])
                     low = low + 1
-                    more = low < high
+                    more = (low < high) & ~same  # patterns differ, so one match is the only one
                     candidates, low, high = candidates[more], low[more], high[more]
             at = at + np.maximum(shift, 1)
             inside = at < stop
@@ -91,17 +106,19 @@ class WuManber:
 
 
 class PassageSearch:
-    """All windows of a set of benchmark items, searched for by length."""
-
-    def __init__(self, items: list[tuple[str, str]], window: int) -> None:
-        bounds, codes, self.words = split_words(pa.array([text for _, text in items], pa.string()), PUNCTUATION)
-        runs: dict[int, dict[tuple[int, ...], set[int]]] = {}
-        for item, (start, end) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
-            length = min(window, end - start)
-            for at in range(start, end - length + 1) if length else ():
-                runs.setdefault(length, {}).setdefault(tuple((codes[at : at + length] + 1).tolist()), set()).add(item)
-        self.names = [name for name, _ in items]
-        self.searches = [(length, WuManber(np.array(list(found), np.int32)), [sorted(x) for x in found.values()]) for length, found in runs.items()]
+    """All windows of the benchmark items ``(item, text)``, searched for by length."""
+
+    def __init__(self, items: pa.Table, window: int) -> None:
+        bounds, codes, self.words = split_words(items.column("text").combine_chunks(), PUNCTUATION)
+        codes = codes.astype(np.int32) + 1
+        self.names = items.column("item").to_pylist()
+        lengths = np.minimum(np.diff(bounds), window)
+        self.searches = []
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            chosen = np.flatnonzero(lengths == length)
+            counts = bounds[chosen + 1] - bounds[chosen] - length + 1
+            starts = (np.repeat(bounds[chosen] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())).astype(np.int32)
+            self.searches.append(WuManber(codes, starts, np.repeat(chosen, counts).astype(np.int32), length))
 
     def hits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[list[str]]]:
         """The word bounds of each text, a flag for each word, and the items found in each text."""
@@ -110,13 +127,13 @@ class PassageSearch:
         numbers = known[codes]
         steps = np.zeros(len(numbers) + 1, np.int32)
         items: list[set[str]] = [set() for _ in range(len(texts))]
-        for length, search, owners in self.searches:
+        for search in self.searches:
             ends, patterns = search.search(numbers, bounds[:-1], bounds[1:])
-            np.add.at(steps, ends + 1 - length, 1)
+            np.add.at(steps, ends + 1 - search.length, 1)
             np.add.at(steps, ends + 1, -1)
             seen = np.unique(np.stack([np.searchsorted(bounds, ends, "right") - 1, patterns]), axis=1)
             for text, pattern in seen.T.tolist():
-                items[text].update(self.names[i] for i in owners[pattern])
+                items[text].update(self.names[i] for i in search.owners(pattern))
         return bounds, np.cumsum(steps[:-1]) > 0, [sorted(x) for x in items]
 
 
@@ -132,21 +149,23 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = 13)
     item of ``benchmark(item_id, text)``; a shorter item is one window. A null
     text has no words, a null item id is written ``null``, and rows may repeat.
 
-    Only benchmark text is sent to the tasks, at most ``PASS_BYTES`` in one
+    Only benchmark text is sent to the tasks, about ``PASS_BYTES`` in one
     pass. A larger benchmark is dealt into several passes by a hash of the
-    item, with the documents written to the shared folder in between.
+    item, with the documents written to the shared folder in between. Repeated
+    rows of the benchmark are dropped first, so they cannot fill one pass.
     """
     hits = T.StructType.fromDDL(_HITS)
     documents = documents.drop(*hits.names)
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("null")).alias("item"), F.coalesce("text", F.lit("")).alias("text"))
+    items = stored(items.distinct(), "benchmark-items")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = 1 + size // PASS_BYTES
     names = documents.columns
     rest = F.struct(*[F.col(f"`{c}`") for c in names if c != "text"])
     found = documents.select("text", rest.alias("rest"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in hits])
     for number in range(passes):
-        part = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == number).collect()
-        found = found.mapInArrow(_search_pass([(r.item, r.text) for r in part], window), found.schema)
+        part = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == number).toArrow()
+        found = found.mapInArrow(_search_pass(_packed(part), window), found.schema)
         if number + 1 < passes:
             found = stored(found, "benchmark-hits")
     return found.select(*[F.col("text") if c == "text" else F.col(f"rest.`{c}`").alias(c) for c in names], *hits.names)
@@ -157,9 +176,22 @@ def _spans(flags: np.ndarray) -> list[dict[str, int]]:
     return [{"first": a, "last": z - 1} for a, z in edges.reshape(-1, 2).tolist()]
 
 
-def _search_pass(items: list[tuple[str, str]], window: int):
+def _packed(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+@lru_cache(maxsize=1)
+def _passage_search(items: bytes, window: int) -> PassageSearch:
+    """Search tables for packed items, built once in each worker process and used by all its tasks."""
+    return PassageSearch(pa.ipc.open_stream(items).read_all(), window)
+
+
+def _search_pass(items: bytes, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        search = PassageSearch(items, window)
+        search = _passage_search(items, window)
         for whole in batches:
             for batch in slices(whole, "text"):
                 bounds, flags, names = search.hits(batch.column("text"))

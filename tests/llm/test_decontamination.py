@@ -48,6 +48,11 @@ def test_several_passes_give_the_same(spark, monkeypatch):
     _check(spark, list(enumerate(TEXTS)), ITEMS)
 
 
+def test_repeated_items_and_shared_windows(spark):
+    shared = [(i, f"item {i % 3} " + PASSAGE) for i in range(40)]
+    _check(spark, list(enumerate(TEXTS)), shared + [(1, PASSAGE)] * 50 + [(None, "solo")] * 5 + [(3, "two words two words")] * 2)
+
+
 def test_tables(spark, sf0001):
     read = lambda name: [tuple(r)[:2] for r in spark.read.parquet(f"{sf0001}/{name}.parquet").collect()]
     _check(spark, read("documents"), read("benchmark"))
