@@ -2,7 +2,8 @@
 
 Vectors are rounded to integers, sorted by length and cut into buckets of
 similar length. The longest bucket gives every query a first bound on its
-k-th best score. For another bucket that bound becomes a cosine threshold: a
+k-th best score. Buckets too short to reach any bound of a query block are
+never sent to it. For another bucket that bound becomes a cosine threshold: a
 bucket with a high threshold is pruned by one coordinate of the query, any
 other by length, and so is every bucket for a query without a positive
 threshold. Full products verify what is left.
@@ -28,7 +29,8 @@ _BUCKET_ROWS, _QUERY_ROWS = 4096, 1024
 #: Median cosine threshold from which a bucket is pruned by coordinate.
 _COORDINATE_FROM = 0.8
 
-_BLOCK = "width int, ids binary, vectors binary, lengths binary"
+#: ``block`` is the id of the first vector, which no other block of the same kind holds.
+_BLOCK = "block long, width int, longest double, ids binary, vectors binary, lengths binary"
 
 
 def _pack(rows_per_block: int):
@@ -46,7 +48,7 @@ def _pack(rows_per_block: int):
                 for at in range(0, len(ids), rows_per_block):
                     part = slice(at, at + rows_per_block)
                     yield pa.record_batch(
-                        {"width": pa.array([width], pa.int32())}
+                        {"block": pa.array(ids[at : at + 1]), "width": pa.array([width], pa.int32()), "longest": pa.array(lengths[at : at + 1])}
                         | {n: pa.array([x[part].tobytes()], pa.binary()) for n, x in (("ids", ids), ("vectors", vectors), ("lengths", lengths))}
                     )
 
@@ -108,24 +110,24 @@ def best(queries: tuple, bucket: tuple, k: int, bounds: np.ndarray | None) -> It
 
 
 def _first_bounds(k: int):
-    """Each query block with the k-th best score in the first bucket; none if the bucket has fewer rows."""
+    """Each query block with the k-th best scores in the first bucket, if it has so many rows, and the least length that can match."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for i, row in enumerate(batch.to_pylist()):
                 queries = _unpack(row, "")
                 bounds = np.full(len(queries[0]), -np.inf)
                 for query, _, scores in best(queries, _unpack(row, "first_"), k, None):
                     if len(scores) == k:
                         bounds[query] = scores[-1]
-                yield pa.record_batch({n: pa.array([row[n]], t) for n, t in _TYPES} | {"bounds": pa.array([bounds.tobytes()], pa.binary())})
+                # No score exceeds the product of two lengths. A zero vector scores 0 with every other.
+                least = np.divide(bounds, queries[2], out=np.full(len(bounds), -np.inf), where=queries[2] > 0).min() * (1 - 1e-9)
+                own = batch.slice(i, 1).select(["block", "width", "ids", "vectors", "lengths"])
+                yield own.append_column("bounds", pa.array([bounds.tobytes()], pa.binary())).append_column("least", pa.array([least]))
 
     return run
 
 
-_TYPES = (("width", pa.int32()), ("ids", pa.binary()), ("vectors", pa.binary()), ("lengths", pa.binary()))
-
-
 def _search(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,14 +160,18 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 20, scale: float = 64.0) -
     buckets = stored(by_length.mapInArrow(_pack(_BUCKET_ROWS), _BLOCK), "buckets")
     queries = whole.filter(is_query).mapInArrow(_pack(_QUERY_ROWS), _BLOCK)
 
-    # One bucket for each width, so this side stays a few rows.
-    first = buckets.groupBy("width").agg(F.max_by(F.struct("ids", "vectors", "lengths"), F.length("ids")).alias("f"))
+    # One bucket for each width, so this side stays a few rows: the longest vectors, if they are enough for a bound.
+    enough = F.length("ids") > 8 * k
+    first = buckets.groupBy("width").agg(F.max_by(F.struct("ids", "vectors", "lengths"), F.struct(enough, "longest")).alias("f"))
     first = first.select("width", *[F.col(f"f.{n}").alias(f"first_{n}") for n in ("ids", "vectors", "lengths")])
-    bounded = stored(queries.join(first, "width").mapInArrow(_first_bounds(k), _BLOCK + ", bounds binary"), "query-blocks")
-
-    blocks = buckets.select("width", *[F.col(n).alias(f"b_{n}") for n in ("ids", "vectors", "lengths")])
-    # Every query block meets every bucket: deal the pairs out evenly, whatever their width.
-    pairs = bounded.join(blocks, "width").repartition(F.xxhash64("ids", "b_ids"))
+    bounds = "block long, width int, ids binary, vectors binary, lengths binary, bounds binary, least double"
+    bounded = stored(queries.join(first, "width").mapInArrow(_first_bounds(k), bounds), "query-blocks")
+
+    # Pairs are chosen by lengths alone. Then the smaller side of each pair, its queries, travels to the bucket.
+    ends = buckets.select("width", "longest", F.col("block").alias("bucket"))
+    chosen = bounded.select("block", "width", "least").join(ends, "width").filter("longest >= least").select("block", "bucket")
+    blocks = buckets.select(F.col("block").alias("bucket"), *[F.col(n).alias(f"b_{n}") for n in ("ids", "vectors", "lengths")])
+    pairs = chosen.join(bounded.drop("least"), "block").join(blocks, "bucket")
     found = pairs.mapInArrow(_search(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -36,6 +36,28 @@ def test_lengths_clusters_and_ties(spark, monkeypatch):
     _check(spark, rows)
 
 
+def test_short_buckets_are_not_sent(spark, monkeypatch):
+    monkeypatch.setattr(module, "_BUCKET_ROWS", 200)
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(k, search=module._search):
+        def run(batches):
+            def rows():
+                for batch in batches:
+                    seen.add(batch.num_rows)
+                    yield batch
+            return search(k)(rows())
+        return run
+
+    monkeypatch.setattr(module, "_search", counted)
+    draw = np.random.default_rng(5)
+    # Vectors of a narrow cone: a fifth is long, and no short one can reach its scores.
+    cone = np.array([5.0, 5.0, 5.0]) + draw.uniform(0, 0.5, size=(2000, 3))
+    _check(spark, [(i, (v * (10 if i % 5 == 0 else 0.1)).tolist()) for i, v in enumerate(cone)])
+    blocks = -(-2000 // 200)
+    assert 0 < seen.value < blocks
+
+
 def test_odd_vectors(spark):
     rows = [(0, [1.0, 2.0]), (1, None), (2, [None, 1.0]), (3, [float("nan"), 1.0]), (4, [float("inf"), 0.0]), (5, [3.0]), (6, [2.0]),
             (7, [-1.0, 0.5]), (7, [-1.0, 0.5]), (0, [1.0, 2.0]), (None, [1.0, 1.0]), (10, [1e9, 1e9]), (15, []), (20, [])]
