@@ -20,6 +20,7 @@ from ..schema import DELIVERED_LINES_SCHEMA, INGESTION_HOUR_KEYS
 from ..sinks import versions
 from ..sinks import warehouse as W
 from .jobs import run_until_caught_up
+from .sources import batch_limit
 
 _STATE = ", ".join(["part string", "file string", "delivery int", *(f"{k} string" for k in DAY_KEYS), "lines bigint", "count bigint", f"units {EXACT}"])
 _COUNTS = ", ".join([*(f"{k} string" for k in DAY_KEYS), "lines bigint", "count bigint", f"units {EXACT}", "file string", "delivery int"])
@@ -27,9 +28,9 @@ LINES_SCHEMA = W.schema_with([("file", T.StringType()), ("delivery", T.IntegerTy
 WAREHOUSE_KEYS = [*INGESTION_HOUR_KEYS, "file", "delivery"]
 
 
-def delivered_lines(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def delivered_lines(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Delivered files (Parquet), oldest first. A delivery lands as one file, so no batch splits it."""
-    return spark.readStream.schema(DELIVERED_LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    return spark.readStream.schema(DELIVERED_LINES_SCHEMA).options(**batch_limit(files_per_batch)).parquet(landing)
 
 
 def _state(spark: SparkSession, root: str) -> DataFrame:
