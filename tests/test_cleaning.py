@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shipment_analytics.operators.cleaning import clean_shipments
 from shipment_analytics.operators.quality import spelling_form
-from tests.oracle import spark_rows
+from shipment_analytics.session import session_conf
+from tests.oracle import explain, spark_rows
 
 
 def plain(rows, forms):
@@ -38,3 +39,10 @@ def test_cleaning(spark, request, folder):
     got = [tuple(r) for r in cleaned.select(*others).collect()]
     assert len(got) == len(set(got)) and set(got) == plain([r.asDict() for r in rows.collect()], forms)
     assert sorted(spark_rows(clean_shipments(cleaned)), key=repr) == sorted(spark_rows(cleaned), key=repr)
+
+
+def test_rows_are_dealt_evenly_and_not_by_city_or_code(spark, sf0001):
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = explain(clean_shipments(spark.read.parquet(f"{sf0001}/shipments.parquet")))
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan
+    assert "BroadcastHashJoin LeftOuter" in plan and "SortMergeJoin LeftOuter" not in plan
