@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.sizing import broadcast_if_small
 from ..session import session_conf
 from .warehouse import KEEP_WRITE_PARALLELISM, ORC_COMPRESSION_CHUNK_BYTES, mark_empty_keys, restore_empty_keys
 
@@ -92,7 +91,6 @@ def compact(
         *[F.col(k).alias(renamed[k]) for k in keys],
         F.least(F.greatest(F.ceil(F.col("_rows") / rows_per_file), F.lit(1)), F.lit(max_files_per_partition)).alias("_files"),
     )
-    stats, _ = broadcast_if_small(stats)
     condition = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys]
     joined = rows.join(stats, condition, "inner").drop(*renamed.values())
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.col("_files"))
