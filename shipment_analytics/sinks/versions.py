@@ -18,20 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import session_conf
-from .warehouse import KEEP_WRITE_PARALLELISM, ORC_COMPRESSION_CHUNK_BYTES, mark_empty_keys, restore_empty_keys
+from .warehouse import KEEP_WRITE_PARALLELISM, ORC_COMPRESSION_CHUNK_BYTES, file_system, mark_empty_keys, restore_empty_keys
 
 SUCCESS_MARKER = "_SUCCESS"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
     """Complete versions under ``root``, oldest first."""
-    fs, path = _fs(spark, root)
+    fs, path = file_system(spark, root)
     if not fs.exists(path):
         return []
     found = []

@@ -1,5 +1,6 @@
 """Parsing and warehouse loads: edge lines, layouts and round trips."""
 
+import glob
 import gzip
 import os
 
@@ -159,3 +160,15 @@ def test_pruning_on_transaction_day_layout(spark, scratch, sf0001):
     plan = explain(query.groupBy().count())
     filters_used = plan.split("PartitionFilters:")[1].split("\n")[0]
     assert "HYDROCODONE" in filters_used and "drugName" in filters_used and "transactionYear" in filters_used
+
+
+def test_one_task_writes_all_days_of_a_file_and_drug(spark, scratch):
+    # Made-up lines: one drug on twelve days, landed in one file.
+    fields = [["x"] * 42 for _ in range(12)]
+    for day, line in enumerate(fields, 1):
+        line[23], line[30] = "MADE-UP", f"01{day:02d}2007"
+    rows = [("c", "\t".join(line)) for line in fields]
+    lines = spark.createDataFrame(rows, "chunk string, value string").selectExpr("*", "timestamp_seconds(1583000000) AS landed_at")
+    loads.load_by_ingestion(lines, f"{scratch}/warehouse", INGESTION_AND_DAY_KEYS)
+    files = glob.glob(f"{scratch}/warehouse/**/*.orc", recursive=True)
+    assert len(files) == 12 and len({os.path.basename(f).split("-")[1] for f in files}) == 1
